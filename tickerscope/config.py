@@ -59,6 +59,7 @@ class Settings:
     band_max: float = 1000.0
     periodicity: str = "M"
     index_symbol: str = DEFAULT_INDEX
+    universe_size: int | None = None
     leaders: int = 10
     peers_per_leader: int = 5
     recommendations: int = 10

@@ -86,11 +86,12 @@ def write_enriched(df: DataFrame, path: str, resume: bool = False) -> None:
     bars_src.write_by_ticker(df, path, replace_tickers=True)
 
 
-def build_enriched(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT, universe_size: int | None = None,
+def build_enriched(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
                    out_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Compute enriched rows and write them partitioned by ticker under ``out_dir``."""
     universe = ingest.universe(spark, base_dir)
-    if universe_size is not None:
-        universe = universe.where(F.col("ordinal") <= universe_size)
+    if settings.universe_size is not None:
+        universe = universe.where(F.col("ordinal") <= settings.universe_size)
     raw = read_table(spark, base_dir, "daily_bars")
     fundamentals = ingest.fundamentals(spark, base_dir)
     keep = enrichment_tickers(universe, raw, fundamentals)
@@ -102,10 +103,10 @@ def build_enriched(spark: SparkSession, base_dir: str, settings: Settings = DEFA
     return bars_src.read_by_ticker(spark, path, enriched_schema())
 
 
-def enriched_rows(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT, universe_size: int | None = None) -> DataFrame:
+def enriched_rows(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Enriched rows for these settings, written once per session."""
-    key = (base_dir, settings.index_symbol, universe_size)
-    return stage(spark, "enriched", key, lambda: build_enriched(spark, base_dir, settings, universe_size), stored=True)
+    key = (base_dir, settings.index_symbol, settings.universe_size)
+    return stage(spark, "enriched", key, lambda: build_enriched(spark, base_dir, settings), stored=True)
 
 
 # ---------------------------------------------------------------------------

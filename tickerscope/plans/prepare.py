@@ -49,7 +49,7 @@ def clean_daily(features: DataFrame, settings: Settings, exact: bool = True) ->
 
 
 def _daily_key(base_dir: str, settings: Settings) -> tuple:
-    return (base_dir, settings.band_min, settings.band_max, settings.index_symbol)
+    return (base_dir, settings.band_min, settings.band_max, settings.index_symbol, settings.universe_size)
 
 
 def daily_table(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -57,7 +57,7 @@ def daily_table(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT
 
     def build() -> DataFrame:
         features = stage(
-            spark, "daily_features", (base_dir, settings.index_symbol),
+            spark, "daily_features", (base_dir, settings.index_symbol, settings.universe_size),
             lambda: daily_features(enrich.enriched_rows(spark, base_dir, settings)),
         )
         return clean_daily(features, settings)

@@ -40,6 +40,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself in this run."""
     fs, p = _fs_path(spark, path)

@@ -2,12 +2,19 @@
 
 Exact medians
 -------------
-``percentile``/``median`` keep every distinct value of a column in one task's
-buffer, which is fine for a few million values and fatal for billions. Above
-``SMALL_INPUT_VALUES`` values, :func:`exact_medians` instead narrows each median
-down with value histograms: every pass is a grouped count over (target, bucket)
-whose output is bounded by targets x buckets, and only a final bucket of at most
-``FINAL_BUCKET_LIMIT`` values is ordered to read the exact middle value.
+Values are first pre-aggregated to a (column, value) -> count table: the
+grouped count combines map-side, so the many repeated values (fundamentals are
+copied onto every daily row of a ticker) collapse before any shuffle. The
+median of a column is then read from its cumulative counts:
+
+* when every column has at most ``DISTINCT_LIMIT`` distinct values (checked),
+  a window ordered by value inside each column finds the middle value(s);
+* otherwise medians are narrowed down with value histograms: each pass is a
+  grouped sum over (target, bucket) whose output is bounded by targets x
+  ``BUCKETS``, until the middle bucket holds at most ``FINAL_BUCKET_LIMIT``
+  distinct values (or a single value), which are then ordered.
+
+No pass gathers an unbounded column into one task.
 """
 
 from __future__ import annotations
@@ -20,9 +27,9 @@ from pyspark.sql import types as T
 
 from tickerscope.config import CRORE
 
-SMALL_INPUT_VALUES = 5_000_000
+DISTINCT_LIMIT = 2_000_000
 BUCKETS = 1024
-FINAL_BUCKET_LIMIT = 50_000
+FINAL_BUCKET_LIMIT = 100_000
 MAX_PASSES = 8
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.DecimalType)
@@ -46,9 +53,15 @@ def non_empty_columns(df: DataFrame) -> DataFrame:
     return column_counts(df).where(F.col("non_null") > 0)
 
 
-def drop_empty_columns(df: DataFrame) -> DataFrame:
-    """``df`` without the columns that are NULL in every row (one aggregate pass)."""
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first().asDict()
+def null_profile(df: DataFrame) -> tuple[int, dict[str, int]]:
+    """Row count and non-null count of every column, in one aggregate pass."""
+    r = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(c)).alias(c) for c in df.columns]).first().asDict()
+    return r.pop("__rows"), r
+
+
+def drop_empty_columns(df: DataFrame, counts: dict[str, int] | None = None) -> DataFrame:
+    """``df`` without the columns that are NULL in every row."""
+    counts = counts if counts is not None else null_profile(df)[1]
     return df.select(*[c for c in df.columns if counts[c] > 0])
 
 
@@ -56,93 +69,112 @@ def _double(c: str):
     return F.col(c).cast("double")
 
 
+def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(c, v, n): how often column number c holds value v; NULLs left out."""
+    arr = F.array(*[F.struct(F.lit(i).alias("c"), _double(c).alias("v")) for i, c in enumerate(cols)])
+    long = df.select(F.explode(arr).alias("e")).select("e.c", "e.v").where(F.col("v").isNotNull())
+    return long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+
+
 def exact_medians(df: DataFrame, cols: Iterable[str]) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values for an even count)."""
     cols = list(cols)
+    out: dict[str, float | None] = {c: None for c in cols}
     if not cols:
-        return {}
-    head = df.agg(
-        *[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)],
-        *[F.min(_double(c)).alias(f"lo{i}") for i, c in enumerate(cols)],
-        *[F.max(_double(c)).alias(f"hi{i}") for i, c in enumerate(cols)],
-    ).first()
-    total = sum(head[f"n{i}"] for i in range(len(cols)))
-    if total <= SMALL_INPUT_VALUES:
-        row = df.agg(*[F.median(_double(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-        return {c: row[f"m{i}"] for i, c in enumerate(cols)}
-    # One search target per middle rank: (column index, rank, lo, hi, values below lo).
-    targets: dict[int, dict] = {}
-    for i in range(len(cols)):
-        n = head[f"n{i}"]
-        if n == 0:
-            continue
-        for r in sorted({(n - 1) // 2, n // 2}):
-            targets[len(targets)] = {"col": i, "rank": r, "lo": head[f"lo{i}"], "hi": head[f"hi{i}"], "below": 0}
+        return out
+    from tickerscope.sources import store
+
+    spark = df.sparkSession
+    path = store.fresh_dir(spark, "value_counts")
+    counts = store.materialize(value_counts(df, cols), path)
+    try:
+        stats = {r["c"]: r for r in counts.groupBy("c").agg(
+            F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct"),
+            F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+        # Target ranks (0-based) of the one or two middle values of each column.
+        targets: dict[int, dict] = {}
+        for i, r in stats.items():
+            n = r["total"]
+            for k in sorted({(n - 1) // 2, n // 2}):
+                targets[len(targets)] = {"col": i, "rank": k, "lo": r["lo"], "hi": r["hi"], "below": 0}
+        if all(r["distinct"] <= DISTINCT_LIMIT for r in stats.values()):
+            found = _select_by_rank(counts, targets, list(targets))
+        else:
+            found = _narrow(counts, targets)
+        for i, c in enumerate(cols):
+            vals = [found[t] for t, spec in targets.items() if spec["col"] == i]
+            if vals:
+                out[c] = sum(vals) / len(vals)
+        return out
+    finally:
+        store.remove_own(spark, path)
+
+
+def _targets_frame(counts: DataFrame, targets: dict, ids: list[int]) -> DataFrame:
+    """One row per search target (bounded: two per column): its column, interval and wanted rank."""
+    rows = [(t, targets[t]["col"], float(targets[t]["lo"]), float(targets[t]["hi"]),
+             int(targets[t]["rank"] - targets[t]["below"])) for t in ids]
+    return counts.sparkSession.createDataFrame(rows, "t int, c int, lo double, hi double, want long")
+
+
+def _target_rows(counts: DataFrame, targets: dict, ids: list[int]) -> DataFrame:
+    """(t, v, n, lo, hi, want) entries of each target's column inside its current value interval."""
+    tf = F.broadcast(_targets_frame(counts, targets, ids))
+    return counts.join(tf, "c").where(F.col("v").between(F.col("lo"), F.col("hi"))).select(
+        "t", "v", "n", "lo", "hi", "want")
+
+
+def _select_by_rank(counts: DataFrame, targets: dict, ids: list[int]) -> dict[int, float]:
+    """Value at each target's rank, from cumulative counts ordered by value."""
+    rows = _target_rows(counts, targets, ids)
+    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = rows.withColumn("cum", F.sum("n").over(w))
+    hit = cum.where((F.col("cum") - F.col("n") <= F.col("want")) & (F.col("want") < F.col("cum")))
+    return {r["t"]: r["v"] for r in hit.select("t", "v").collect()}
+
+
+def _narrow(counts: DataFrame, targets: dict) -> dict[int, float]:
     found: dict[int, float] = {}
     final: list[int] = []
     for _ in range(MAX_PASSES):
-        active = [t for t in targets if t not in found and t not in final]
-        for t in list(active):
-            if targets[t]["lo"] == targets[t]["hi"]:
-                found[t] = targets[t]["lo"]
-                active.remove(t)
+        active = []
+        for t, spec in targets.items():
+            if t in found or t in final:
+                continue
+            if spec["lo"] == spec["hi"]:
+                found[t] = spec["lo"]
+            else:
+                active.append(t)
         if not active:
             break
-        picked = _histogram_pass(df, cols, targets, active)
-        for r in picked:
-            t = targets[r["t"]]
-            t["below"] += int(r["before"])
-            t["lo"], t["hi"] = r["vmin"], r["vmax"]
+        for r in _histogram_pass(counts, targets, active):
+            spec = targets[r["t"]]
+            spec["below"] += int(r["before"])
+            spec["lo"], spec["hi"] = r["vmin"], r["vmax"]
             if r["vmin"] == r["vmax"]:
                 found[r["t"]] = r["vmin"]
-            elif r["cnt"] <= FINAL_BUCKET_LIMIT:
+            elif r["distinct"] <= FINAL_BUCKET_LIMIT:
                 final.append(r["t"])
     final += [t for t in targets if t not in found and t not in final]
     if final:
-        found.update(_select_pass(df, cols, targets, final))
-    out: dict[str, float | None] = {c: None for c in cols}
-    for i, c in enumerate(cols):
-        vals = [found[t] for t, spec in targets.items() if spec["col"] == i]
-        if vals:
-            out[c] = sum(vals) / len(vals)
-    return out
-
-
-def _in_range_values(df: DataFrame, cols: list[str], targets: dict, ids: list[int], with_bucket: bool) -> DataFrame:
-    elems = []
-    for t in ids:
-        spec = targets[t]
-        v = _double(cols[spec["col"]])
-        lo, hi = float(spec["lo"]), float(spec["hi"])
-        fields = [F.lit(t).alias("t"), v.alias("v")]
-        if with_bucket:
-            scaled = (v * 0.5 - lo * 0.5) / (hi * 0.5 - lo * 0.5) * BUCKETS
-            fields.append(F.least(F.floor(scaled), F.lit(BUCKETS - 1)).alias("b"))
-        elems.append(F.when(v.between(lo, hi), F.struct(*fields)))
-    arr = F.filter(F.array(*elems), lambda e: e.isNotNull())
-    return df.select(F.explode(arr).alias("e")).select("e.*")
-
-
-def _histogram_pass(df: DataFrame, cols: list[str], targets: dict, ids: list[int]) -> list:
-    hist = _in_range_values(df, cols, targets, ids, True).groupBy("t", "b").agg(
-        F.count(F.lit(1)).alias("cnt"), F.min("v").alias("vmin"), F.max("v").alias("vmax")
-    )
+        found.update(_select_by_rank(counts, targets, final))
+    return found
+
+
+def _histogram_pass(counts: DataFrame, targets: dict, ids: list[int]) -> list:
+    rows = _target_rows(counts, targets, ids)
+    lo, hi = F.col("lo"), F.col("hi")
+    scaled = (F.col("v") * 0.5 - lo * 0.5) / (hi * 0.5 - lo * 0.5) * BUCKETS
+    hist = rows.withColumn("b", F.least(F.floor(scaled), F.lit(BUCKETS - 1))).groupBy("t", "b").agg(
+        F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("distinct"), F.min("v").alias("vmin"),
+        F.max("v").alias("vmax"), F.first("want").alias("want"))
     # At most BUCKETS rows per target: a bounded window.
     w = Window.partitionBy("t").orderBy("b")
     hist = hist.withColumn("before", F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    want = F.create_map(*[x for t in ids for x in (F.lit(t), F.lit(targets[t]["rank"] - targets[t]["below"]))])
-    k = want[F.col("t")]
+    k = F.col("want")
     return hist.where((F.col("before") <= k) & (k < F.col("before") + F.col("cnt"))).collect()
 
 
-def _select_pass(df: DataFrame, cols: list[str], targets: dict, ids: list[int]) -> dict[int, float]:
-    vals = _in_range_values(df, cols, targets, ids, False)
-    w = Window.partitionBy("t").orderBy("v")
-    want = F.create_map(*[x for t in ids for x in (F.lit(t), F.lit(targets[t]["rank"] - targets[t]["below"] + 1))])
-    rows = vals.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == want[F.col("t")]).collect()
-    return {r["t"]: r["v"] for r in rows}
-
-
 def impute_with(df: DataFrame, fills: dict[str, float | None], as_double: Iterable[str]) -> DataFrame:
     """Cast ``as_double`` columns to double and fill their NULLs from ``fills``."""
     convert = set(as_double)
@@ -157,10 +189,17 @@ def impute_with(df: DataFrame, fills: dict[str, float | None], as_double: Iterab
     return df.select(*out)
 
 
-def impute_median(df: DataFrame, keep: Iterable[str] = ("ticker", "date")) -> DataFrame:
+def columns_with_gaps(df: DataFrame, cols: list[str], profile: tuple[int, dict[str, int]] | None = None) -> list[str]:
+    """Columns of ``cols`` with at least one NULL and one value: the only ones a fill changes."""
+    rows, counts = profile if profile is not None else null_profile(df.select(*cols))
+    return [c for c in cols if 0 < counts[c] < rows]
+
+
+def impute_median(df: DataFrame, keep: Iterable[str] = ("ticker", "date"),
+                  profile: tuple[int, dict[str, int]] | None = None) -> DataFrame:
     """Fill each numeric column's NULLs with its exact median over all rows; numerics become double."""
     cols = numeric_columns(df, exclude=keep)
-    return impute_with(df, exact_medians(df, cols), cols)
+    return impute_with(df, exact_medians(df, columns_with_gaps(df, cols, profile)), cols)
 
 
 def approx_medians(df: DataFrame, cols: Iterable[str], accuracy: int = 10_000) -> dict[str, float | None]:
@@ -175,7 +214,7 @@ def approx_medians(df: DataFrame, cols: Iterable[str], accuracy: int = 10_000) -
 
 def impute_median_approx(df: DataFrame, keep: Iterable[str] = ("ticker", "date"), accuracy: int = 10_000) -> DataFrame:
     cols = numeric_columns(df, exclude=keep)
-    return impute_with(df, approx_medians(df, cols, accuracy), cols)
+    return impute_with(df, approx_medians(df, columns_with_gaps(df, cols), accuracy), cols)
 
 
 class EmptyScreenError(RuntimeError):

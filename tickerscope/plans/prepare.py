@@ -43,8 +43,9 @@ def daily_features(enriched: DataFrame) -> DataFrame:
 
 def clean_daily(features: DataFrame, settings: Settings, exact: bool = True) -> DataFrame:
     """Steps 4-7: drop empty columns, median fill, market cap to crore, band screen."""
-    kept = cleaning.drop_empty_columns(features)
-    filled = cleaning.impute_median(kept) if exact else cleaning.impute_median_approx(kept)
+    rows, counts = cleaning.null_profile(features)
+    kept = cleaning.drop_empty_columns(features, counts)
+    filled = cleaning.impute_median(kept, profile=(rows, counts)) if exact else cleaning.impute_median_approx(kept)
     return cleaning.screen_market_cap(cleaning.to_crore(filled), settings.band_min, settings.band_max)
 
 

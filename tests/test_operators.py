@@ -100,7 +100,7 @@ def test_revenue_trend(spark):
     assert all(r.revenue_trend == pytest.approx(15.0) for r in got)
 
 
-def test_exact_medians_match_numpy_on_both_paths(spark, monkeypatch):
+def test_exact_medians_match_numpy(spark, monkeypatch):
     rnd = random.Random(7)
     rows = []
     for i in range(3001):
@@ -112,10 +112,24 @@ def test_exact_medians_match_numpy_on_both_paths(spark, monkeypatch):
         vals = [r[j] for r in rows if r[j] is not None]
         expected[name] = float(np.median(vals))
     assert cleaning.exact_medians(df, list("abcd")) == pytest.approx(expected)
-    monkeypatch.setattr(cleaning, "DISTINCT_LIMIT", 0)
-    monkeypatch.setattr(cleaning, "FINAL_BUCKET_LIMIT", 3)
+    # Tiny buckets and a tiny final limit force several narrowing passes.
+    monkeypatch.setattr(cleaning, "FINAL_ROW_LIMIT", 3)
     monkeypatch.setattr(cleaning, "BUCKETS", 8)
     assert cleaning.exact_medians(df, list("abcd")) == pytest.approx(expected)
+    assert cleaning.exact_medians(df, list("abcd"), cleaning.profile(df)) == pytest.approx(expected)
+
+
+def test_exact_medians_skewed_and_extreme_values(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "FINAL_ROW_LIMIT", 2)
+    monkeypatch.setattr(cleaning, "BUCKETS", 4)
+    rnd = random.Random(11)
+    # One value holds most rows; the rest spread over many orders of magnitude, with both extremes of a double.
+    vals = [5.0] * 700 + [rnd.uniform(-1e12, 1e12) for _ in range(200)] + [1e-300, -1e-300, 1.7e308, -1.7e308, 0.0]
+    longs = [rnd.randint(-10**15, 10**15) for _ in range(101)]
+    df = spark.createDataFrame([(v, longs[i] if i < len(longs) else None) for i, v in enumerate(vals)], "x double, y bigint")
+    got = cleaning.exact_medians(df, ["x", "y"])
+    assert got["x"] == float(np.median(vals))
+    assert got["y"] == float(np.median(longs))
 
 
 def test_impute_median_hand_case_and_empty_columns(spark):

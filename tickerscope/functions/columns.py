@@ -23,6 +23,16 @@ def finite(c: Column | str) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(c)
 
 
+def number_text(trimmed: Column) -> Column:
+    """Double from trimmed text in plain or exponent notation, NULL for other text (may overflow to inf)."""
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+
+
+def whole_number(d: Column) -> Column:
+    """Bigint of a double holding a finite whole number in the bigint range, NULL otherwise."""
+    return F.when((F.abs(d) < F.lit(9.2e18)) & (d == F.floor(d)), d.cast("bigint"))
+
+
 def ratio(num: Column, den: Column) -> Column:
     """num / den, NULL for a zero or missing divisor and for non-finite results."""
     return finite(F.try_divide(num.cast("double"), den.cast("double")))
@@ -30,14 +40,12 @@ def ratio(num: Column, den: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Double from text holding a finite number; anything else gives NULL."""
-    t = F.trim(text)
-    return finite(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
+    return finite(number_text(F.trim(text)))
 
 
 def parse_whole_number(text: Column) -> Column:
     """Bigint from text holding a whole number; anything else gives NULL."""
-    d = parse_number(text)
-    return F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("bigint"))
+    return whole_number(parse_number(text))
 
 
 def qualify_symbol(symbol: Column, suffix: str = EXCHANGE_SUFFIX) -> Column:

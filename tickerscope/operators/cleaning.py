@@ -2,24 +2,29 @@
 
 Exact medians
 -------------
-Values are first pre-aggregated to a (column, value) -> count table: the
-grouped count combines map-side, so the many repeated values (fundamentals are
-copied onto every daily row of a ticker) collapse before any shuffle. The
-median of a column is then read from its cumulative counts:
-
-* when every column has at most ``DISTINCT_LIMIT`` distinct values (checked),
-  a window ordered by value inside each column finds the middle value(s);
-* otherwise medians are narrowed down with value histograms: each pass is a
-  grouped sum over (target, bucket) whose output is bounded by targets x
-  ``BUCKETS``, until the middle bucket holds at most ``FINAL_BUCKET_LIMIT``
-  distinct values (or a single value), which are then ordered.
-
-No pass gathers an unbounded column into one task.
+A column's median is the value at one (odd count) or two (even count) ranks
+of its sorted values. Those values are found by narrowing a value interval
+with histograms, in passes over the rows themselves:
+
+1. one aggregate gives every column's count, minimum and maximum;
+2. each histogram pass splits every open interval into ``BUCKETS`` equal
+   buckets and counts rows, smallest and largest value per bucket: a grouped
+   count whose partial aggregate holds at most intervals x ``BUCKETS`` rows per
+   task, so nothing like a column is ever shuffled. The bucket that holds the
+   wanted rank becomes the next interval (bounded by its actual smallest and
+   largest value), and the rows below it are added to the rank offset;
+3. an interval holding one value is the answer; one holding at most
+   ``FINAL_ROW_LIMIT`` rows is resolved exactly from its sorted values,
+   gathered by one aggregate (a bounded list per interval).
+
+With a thousand buckets, two histogram passes narrow a billion rows to about a
+thousand. No pass gathers a column into one task or sorts a whole column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,9 +32,8 @@ from pyspark.sql import types as T
 
 from tickerscope.config import CRORE
 
-DISTINCT_LIMIT = 2_000_000
 BUCKETS = 1024
-FINAL_BUCKET_LIMIT = 100_000
+FINAL_ROW_LIMIT = 50_000
 MAX_PASSES = 8
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.DecimalType)
@@ -53,6 +57,26 @@ def non_empty_columns(df: DataFrame) -> DataFrame:
     return column_counts(df).where(F.col("non_null") > 0)
 
 
+@dataclass(frozen=True)
+class Profile:
+    """Row count, non-null count of every column and (min, max) of every numeric column."""
+
+    rows: int
+    counts: dict[str, int]
+    ranges: dict[str, tuple[float | None, float | None]]
+
+
+def profile(df: DataFrame) -> Profile:
+    """The :class:`Profile` of ``df``, in one aggregate pass."""
+    nums = numeric_columns(df)
+    r = df.agg(F.count(F.lit(1)).alias("rows"),
+               *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(df.columns)],
+               *[F.min(_double(c)).alias(f"lo{i}") for i, c in enumerate(nums)],
+               *[F.max(_double(c)).alias(f"hi{i}") for i, c in enumerate(nums)]).first()
+    return Profile(r["rows"], {c: r[f"n{i}"] for i, c in enumerate(df.columns)},
+                   {c: (r[f"lo{i}"], r[f"hi{i}"]) for i, c in enumerate(nums)})
+
+
 def null_profile(df: DataFrame) -> tuple[int, dict[str, int]]:
     """Row count and non-null count of every column, in one aggregate pass."""
     r = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(c)).alias(c) for c in df.columns]).first().asDict()
@@ -69,110 +93,100 @@ def _double(c: str):
     return F.col(c).cast("double")
 
 
-def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(c, v, n): how often column number c holds value v; NULLs left out."""
-    arr = F.array(*[F.struct(F.lit(i).alias("c"), _double(c).alias("v")) for i, c in enumerate(cols)])
-    long = df.select(F.explode(arr).alias("e")).select("e.c", "e.v").where(F.col("v").isNotNull())
-    return long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-
+def exact_medians(df: DataFrame, cols: Iterable[str], known: Profile | None = None) -> dict[str, float | None]:
+    """Exact median of each column (mean of the two middle values for an even count); None when empty.
 
-def exact_medians(df: DataFrame, cols: Iterable[str]) -> dict[str, float | None]:
-    """Exact median of each column (mean of the two middle values for an even count)."""
+    ``known`` is a :class:`Profile` of ``df`` already taken, which saves the
+    first pass.
+    """
     cols = list(cols)
     out: dict[str, float | None] = {c: None for c in cols}
     if not cols:
         return out
-    from tickerscope.sources import store
-
-    spark = df.sparkSession
-    path = store.fresh_dir(spark, "value_counts")
-    counts = store.materialize(value_counts(df, cols), path)
-    try:
-        stats = {r["c"]: r for r in counts.groupBy("c").agg(
-            F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct"),
-            F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
-        # Target ranks (0-based) of the one or two middle values of each column.
-        targets: dict[int, dict] = {}
-        for i, r in stats.items():
-            n = r["total"]
-            for k in sorted({(n - 1) // 2, n // 2}):
-                targets[len(targets)] = {"col": i, "rank": k, "lo": r["lo"], "hi": r["hi"], "below": 0}
-        if all(r["distinct"] <= DISTINCT_LIMIT for r in stats.values()):
-            found = _select_by_rank(counts, targets, list(targets))
-        else:
-            found = _narrow(counts, targets)
-        for i, c in enumerate(cols):
-            vals = [found[t] for t, spec in targets.items() if spec["col"] == i]
-            if vals:
-                out[c] = sum(vals) / len(vals)
-        return out
-    finally:
-        store.remove_own(spark, path)
-
-
-def _targets_frame(counts: DataFrame, targets: dict, ids: list[int]) -> DataFrame:
-    """One row per search target (bounded: two per column): its column, interval and wanted rank."""
-    rows = [(t, targets[t]["col"], float(targets[t]["lo"]), float(targets[t]["hi"]),
-             int(targets[t]["rank"] - targets[t]["below"])) for t in ids]
-    return counts.sparkSession.createDataFrame(rows, "t int, c int, lo double, hi double, want long")
-
-
-def _target_rows(counts: DataFrame, targets: dict, ids: list[int]) -> DataFrame:
-    """(t, v, n, lo, hi, want) entries of each target's column inside its current value interval."""
-    tf = F.broadcast(_targets_frame(counts, targets, ids))
-    return counts.join(tf, "c").where(F.col("v").between(F.col("lo"), F.col("hi"))).select(
-        "t", "v", "n", "lo", "hi", "want")
-
-
-def _select_by_rank(counts: DataFrame, targets: dict, ids: list[int]) -> dict[int, float]:
-    """Value at each target's rank, from cumulative counts ordered by value."""
-    rows = _target_rows(counts, targets, ids)
-    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = rows.withColumn("cum", F.sum("n").over(w))
-    hit = cum.where((F.col("cum") - F.col("n") <= F.col("want")) & (F.col("want") < F.col("cum")))
-    return {r["t"]: r["v"] for r in hit.select("t", "v").collect()}
-
-
-def _narrow(counts: DataFrame, targets: dict) -> dict[int, float]:
-    found: dict[int, float] = {}
-    final: list[int] = []
+    known = known if known is not None else profile(df.select(*cols))
+    # One search per wanted rank (0-based): its column, value interval and the rows below that interval.
+    searches = []
+    for i, c in enumerate(cols):
+        n = known.counts[c]
+        lo, hi = known.ranges[c]
+        for rank in sorted({(n - 1) // 2, n // 2}) if n else []:
+            searches.append({"col": i, "rank": rank, "lo": lo, "hi": hi, "below": 0, "rows": n, "value": None})
     for _ in range(MAX_PASSES):
-        active = []
-        for t, spec in targets.items():
-            if t in found or t in final:
-                continue
-            if spec["lo"] == spec["hi"]:
-                found[t] = spec["lo"]
-            else:
-                active.append(t)
-        if not active:
+        for sr in searches:
+            if sr["value"] is None and sr["lo"] == sr["hi"]:
+                sr["value"] = sr["lo"]
+        wide = [sr for sr in searches if sr["value"] is None and sr["rows"] > FINAL_ROW_LIMIT]
+        if not wide:
             break
-        for r in _histogram_pass(counts, targets, active):
-            spec = targets[r["t"]]
-            spec["below"] += int(r["before"])
-            spec["lo"], spec["hi"] = r["vmin"], r["vmax"]
-            if r["vmin"] == r["vmax"]:
-                found[r["t"]] = r["vmin"]
-            elif r["distinct"] <= FINAL_BUCKET_LIMIT:
-                final.append(r["t"])
-    final += [t for t in targets if t not in found and t not in final]
-    if final:
-        found.update(_select_by_rank(counts, targets, final))
-    return found
-
-
-def _histogram_pass(counts: DataFrame, targets: dict, ids: list[int]) -> list:
-    rows = _target_rows(counts, targets, ids)
-    lo, hi = F.col("lo"), F.col("hi")
-    scaled = (F.col("v") * 0.5 - lo * 0.5) / (hi * 0.5 - lo * 0.5) * BUCKETS
-    hist = rows.withColumn("b", F.least(F.floor(scaled), F.lit(BUCKETS - 1))).groupBy("t", "b").agg(
-        F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("distinct"), F.min("v").alias("vmin"),
-        F.max("v").alias("vmax"), F.first("want").alias("want"))
-    # At most BUCKETS rows per target: a bounded window.
-    w = Window.partitionBy("t").orderBy("b")
-    hist = hist.withColumn("before", F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    k = F.col("want")
-    return hist.where((F.col("before") <= k) & (k < F.col("before") + F.col("cnt"))).collect()
+        _histogram_pass(df, cols, wide)
+    rest = [sr for sr in searches if sr["value"] is None]
+    if rest:
+        _rank_pass(df, cols, rest)
+    for i, c in enumerate(cols):
+        vals = [sr["value"] for sr in searches if sr["col"] == i]
+        if vals:
+            out[c] = sum(vals) / len(vals)
+    return out
+
+
+def _intervals(searches: list[dict]) -> dict[tuple, int]:
+    """Distinct (column, lo, hi) intervals of the searches, numbered; searches sharing one are read once."""
+    ids: dict[tuple, int] = {}
+    for sr in searches:
+        ids.setdefault((sr["col"], sr["lo"], sr["hi"]), len(ids))
+    return ids
+
+
+def _in_interval_rows(df: DataFrame, cols: list[str], intervals: dict[tuple, int]) -> DataFrame:
+    """(c, v, k, lo, hi) rows: one per row and interval k that the row's value of k's column falls into.
+
+    Values are laid out long as (column number, value) and joined with the
+    interval table -- at most two intervals per column, broadcast -- by column.
+    """
+    used = sorted({col for col, _, _ in intervals})
+    pairs = F.array(*[F.struct(F.lit(i).alias("c"), _double(cols[i]).alias("v")) for i in used])
+    long = df.select(F.explode(pairs).alias("e")).select("e.c", "e.v").where(F.col("v").isNotNull())
+    table = df.sparkSession.createDataFrame(
+        [(col, k, float(lo), float(hi)) for (col, lo, hi), k in intervals.items()], "c int, k int, lo double, hi double")
+    return long.join(F.broadcast(table), "c").where(F.col("v").between(F.col("lo"), F.col("hi")))
+
+
+def _histogram_pass(df: DataFrame, cols: list[str], searches: list[dict]) -> None:
+    """Narrow each search to the bucket of its interval that holds its rank."""
+    intervals = _intervals(searches)
+    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
+    scaled = (v * 0.5 - lo * 0.5) / (hi * 0.5 - lo * 0.5) * BUCKETS
+    hist = _in_interval_rows(df, cols, intervals).withColumn(
+        "b", F.least(F.floor(scaled), F.lit(BUCKETS - 1)).cast("int")).groupBy("k", "b").agg(
+        F.count(F.lit(1)).alias("cnt"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
+    buckets: dict[int, list] = {}
+    for r in hist.collect():
+        buckets.setdefault(r["k"], []).append(r)
+    for sr in searches:
+        before = sr["below"]
+        for r in sorted(buckets.get(intervals[(sr["col"], sr["lo"], sr["hi"])], []), key=lambda r: r["b"]):
+            if before + r["cnt"] > sr["rank"]:
+                sr.update(below=before, lo=r["vmin"], hi=r["vmax"], rows=r["cnt"])
+                break
+            before += r["cnt"]
+
+
+def _rank_pass(df: DataFrame, cols: list[str], searches: list[dict]) -> None:
+    """Resolve each search exactly from the sorted values of its interval.
+
+    Every interval here holds at most ``FINAL_ROW_LIMIT`` rows (known from the
+    histogram that produced it), so one aggregate gathers each interval's values
+    -- a bounded list per interval -- without shuffling any rows.
+    """
+    intervals = _intervals(searches)
+    aggs = []
+    for (col, lo, hi), k in intervals.items():
+        v = _double(cols[col])
+        aggs.append(F.sort_array(F.collect_list(F.when(v.between(F.lit(float(lo)), F.lit(float(hi))), v))).alias(f"k{k}"))
+    row = df.agg(*aggs).first()
+    for sr in searches:
+        values = row[f"k{intervals[(sr['col'], sr['lo'], sr['hi'])]}"]
+        sr["value"] = values[int(sr["rank"] - sr["below"])]
 
 
 def impute_with(df: DataFrame, fills: dict[str, float | None], as_double: Iterable[str]) -> DataFrame:
@@ -189,17 +203,20 @@ def impute_with(df: DataFrame, fills: dict[str, float | None], as_double: Iterab
     return df.select(*out)
 
 
-def columns_with_gaps(df: DataFrame, cols: list[str], profile: tuple[int, dict[str, int]] | None = None) -> list[str]:
+def columns_with_gaps(df: DataFrame, cols: list[str], known: Profile | None = None) -> list[str]:
     """Columns of ``cols`` with at least one NULL and one value: the only ones a fill changes."""
-    rows, counts = profile if profile is not None else null_profile(df.select(*cols))
+    rows, counts = (known.rows, known.counts) if known is not None else null_profile(df.select(*cols))
     return [c for c in cols if 0 < counts[c] < rows]
 
 
-def impute_median(df: DataFrame, keep: Iterable[str] = ("ticker", "date"),
-                  profile: tuple[int, dict[str, int]] | None = None) -> DataFrame:
-    """Fill each numeric column's NULLs with its exact median over all rows; numerics become double."""
+def impute_median(df: DataFrame, keep: Iterable[str] = ("ticker", "date"), known: Profile | None = None) -> DataFrame:
+    """Fill each numeric column's NULLs with its exact median over all rows; numerics become double.
+
+    ``known`` is a :class:`Profile` of ``df`` already taken.
+    """
     cols = numeric_columns(df, exclude=keep)
-    return impute_with(df, exact_medians(df, columns_with_gaps(df, cols, profile)), cols)
+    known = known if known is not None else profile(df)
+    return impute_with(df, exact_medians(df, columns_with_gaps(df, cols, known), known), cols)
 
 
 def approx_medians(df: DataFrame, cols: Iterable[str], accuracy: int = 10_000) -> dict[str, float | None]:

@@ -10,6 +10,10 @@ of non-null inputs.
 
 from __future__ import annotations
 
+import math
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,26 +102,76 @@ def earnings_growth_rate(bars: DataFrame) -> DataFrame:
     )
 
 
-def volatility_column(n: int = 20) -> Column:
-    """Sample standard deviation of returns over the last n rows, NULL until all n are present."""
-    frame = _w().rowsBetween(1 - n, 0)
-    return F.when(F.count("returns").over(frame) == n, F.stddev_samp("returns").over(frame))
+def with_std_of(df: DataFrame, value_columns: list[str], out: str) -> DataFrame:
+    """Add the sample standard deviation across ``value_columns`` of each row, NULL if any is NULL.
+
+    Two-pass formula (mean first, then squared deviations), which keeps full
+    precision where running sums of squares would cancel.
+    """
+    n = len(value_columns)
+    mean = f"_{out}_mean"
+    df = df.withColumn(mean, reduce(operator.add, [F.col(c).cast("double") for c in value_columns]) / n)
+    squares = reduce(operator.add, [(F.col(c) - F.col(mean)) * (F.col(c) - F.col(mean)) for c in value_columns])
+    std = F.sqrt(squares / (n - 1)) if n > 1 else F.lit(None).cast("double")
+    return df.withColumn(out, F.when(F.col(mean).isNotNull(), std)).drop(mean)
+
+
+def with_rolling_std(df: DataFrame, value: str, out: str, n: int = 20, key: str = "ticker", order: str = "date") -> DataFrame:
+    """Add the sample standard deviation of ``value`` over the last n rows, NULL until all n are present.
+
+    Spark re-aggregates a sliding frame from scratch for every row, so a frame
+    aggregate costs n updates per row. Here the n values are instead read with
+    ``lag`` (constant work per offset) and combined in a plain projection.
+    """
+    w = _w(key, order)
+    lags = [f"_{out}_lag{i}" for i in range(n)]
+    df = df.select("*", *[(F.lag(value, i).over(w) if i else F.col(value)).cast("double").alias(c)
+                          for i, c in enumerate(lags)])
+    return with_std_of(df, lags, out).drop(*lags)
 
 
 def rolling_volatility(returns: DataFrame, n: int = 20) -> DataFrame:
-    return returns.select("ticker", "date", volatility_column(n).alias("volatility"))
+    """Twenty-row rolling sample standard deviation of each ticker's daily returns."""
+    return with_rolling_std(returns.select("ticker", "date", "returns"), "returns", "volatility", n).select(
+        "ticker", "date", "volatility")
+
 
+def _block_size(sizes: tuple[int, ...]) -> int:
+    """The divisor of every window size that makes block sums plus block lags cheapest."""
+    g = reduce(math.gcd, sizes)
+    divisors = [d for d in range(1, g + 1) if g % d == 0]
+    return min(divisors, key=lambda b: b + sum(n // b for n in sizes))
 
-def moving_average_column(n: int) -> Column:
-    """Mean close over the last n rows, NULL until the frame holds n non-null closes."""
-    frame = _w().rowsBetween(1 - n, 0)
-    return F.when(F.count("close").over(frame) == n, F.avg("close").over(frame))
+
+def with_moving_averages(df: DataFrame, value: str = "close", sizes: tuple[int, ...] = (50, 200),
+                         key: str = "ticker", order: str = "date", extra: list[Column] = ()) -> DataFrame:
+    """Add ``ma_<n>``: the mean of ``value`` over the last n rows, NULL until n non-null values are present.
+
+    Sums over short blocks of b rows are taken once with a sliding frame, and a
+    window of n rows is the sum of n / b lagged block sums, so the cost per row
+    is b + n / b instead of n (35 instead of 250 for 50 and 200 rows). Only
+    partial sums of actual values are added, never differences of running
+    totals, so no precision is lost. ``extra`` columns (window expressions over
+    the same rows) are added in the same pass.
+    """
+    w = _w(key, order)
+    b = _block_size(tuple(sizes))
+    frame = w.rowsBetween(1 - b, 0)
+    df = df.withColumn("_block_sum", F.sum(F.col(value).cast("double")).over(frame)).withColumn(
+        "_block_count", F.count(value).over(frame))
+    averages = []
+    for n in sizes:
+        offsets = range(0, n, b)
+        total = reduce(operator.add, [F.lag("_block_sum", k).over(w) if k else F.col("_block_sum") for k in offsets])
+        count = reduce(operator.add, [F.lag("_block_count", k).over(w) if k else F.col("_block_count") for k in offsets])
+        averages.append(F.when(count == n, total / n).alias(f"ma_{n}"))
+    return df.select("*", *extra, *averages).drop("_block_sum", "_block_count")
 
 
 def moving_averages(bars: DataFrame, sizes: tuple[int, int] = (50, 200)) -> DataFrame:
-    return bars.select(
-        "ticker", "date", *[moving_average_column(n).alias(f"ma_{n}") for n in sizes]
-    )
+    """Fifty- and two-hundred-row simple moving averages of each ticker's close."""
+    return with_moving_averages(bars.select("ticker", "date", "close"), "close", sizes).select(
+        "ticker", "date", *[f"ma_{n}" for n in sizes])
 
 
 def with_revenue_trend(rows: DataFrame) -> DataFrame:

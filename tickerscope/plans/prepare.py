@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerscope.config import DEFAULT, Settings
+from tickerscope.functions.columns import ratio
 from tickerscope.operators import cleaning
 from tickerscope.operators import timeseries as ts
 from tickerscope.operators.resample import resample_last
@@ -28,24 +29,54 @@ FEATURE_COLUMNS = ["earnings_growth_rate", "returns", "volatility", "time_index"
 
 
 def daily_features(enriched: DataFrame) -> DataFrame:
-    """Steps 1-3: rolling features, revenue-row filter, revenue trend and moving averages."""
+    """Steps 1-3: rolling features, revenue-row filter, revenue trend and moving averages.
+
+    Every window operator copies the wide enriched rows it buffers, so the
+    features are arranged in as few window levels as their dependencies allow,
+    all over one exchange and one sort by (ticker, date):
+
+    1. carried earnings and closes as of each of the last 21 rows -- growing
+       frames that end k rows back, computed incrementally -- which give the
+       earnings change, the returns and the 20 returns volatility needs, plus
+       whether the ticker reports revenue at all;
+    2. after dropping rows without revenue: position and 10-row block sums;
+    3. the revenue slope and the moving averages from lagged block sums.
+    """
     w = Window.partitionBy("ticker").orderBy("date")
-    df = ts.with_carried_change(enriched, "earnings", "earnings_growth_rate")
-    df = ts.with_carried_change(df, "close", "returns")
-    df = df.withColumn("volatility", ts.volatility_column(20))
-    reports = F.max(F.col("revenue").isNotNull().cast("int")).over(Window.partitionBy("ticker")) == 1
-    df = df.withColumn("_reports", reports).where(~F.col("_reports") | F.col("revenue").isNotNull())
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def carried(value: str, back: int):
+        return F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -back))
+
+    n_vol = 20
+    close_names = [f"_close_{k}" for k in range(n_vol + 1)]
+    df = enriched.select(
+        "*",
+        carried("earnings", 0).alias("_earn_0"),
+        carried("earnings", 1).alias("_earn_1"),
+        *[carried("close", k).alias(c) for k, c in enumerate(close_names)],
+        (F.max(F.col("revenue").isNotNull().cast("int")).over(whole) == 1).alias("_reports"),
+    )
+    ret_names = [f"_ret_{k}" for k in range(n_vol)]
+    df = df.select(
+        *enriched.columns,
+        (ratio(F.col("_earn_0"), F.col("_earn_1")) - 1).alias("earnings_growth_rate"),
+        *[(ratio(F.col(close_names[k]), F.col(close_names[k + 1])) - 1).alias(c) for k, c in enumerate(ret_names)],
+        "_reports",
+    )
+    df = ts.with_std_of(df, ret_names, "volatility").withColumnRenamed("_ret_0", "returns").drop(*ret_names[1:])
+    df = df.where(~F.col("_reports") | F.col("revenue").isNotNull())
     df = df.withColumn("time_index", F.when(F.col("_reports"), F.row_number().over(w) - 1).cast("bigint"))
-    df = df.withColumn("revenue_trend", F.regr_slope("revenue", "time_index").over(Window.partitionBy("ticker")))
-    df = df.withColumn("ma_50", ts.moving_average_column(50)).withColumn("ma_200", ts.moving_average_column(200))
-    return df.drop("_reports")
+    df = ts.with_moving_averages(df, "close", (50, 200), extra=[
+        F.regr_slope("revenue", "time_index").over(whole).alias("revenue_trend")])
+    return df.select(*enriched.columns, *FEATURE_COLUMNS)
 
 
 def clean_daily(features: DataFrame, settings: Settings, exact: bool = True) -> DataFrame:
     """Steps 4-7: drop empty columns, median fill, market cap to crore, band screen."""
-    rows, counts = cleaning.null_profile(features)
-    kept = cleaning.drop_empty_columns(features, counts)
-    filled = cleaning.impute_median(kept, profile=(rows, counts)) if exact else cleaning.impute_median_approx(kept)
+    known = cleaning.profile(features)
+    kept = cleaning.drop_empty_columns(features, known.counts)
+    filled = cleaning.impute_median(kept, known=known) if exact else cleaning.impute_median_approx(kept)
     return cleaning.screen_market_cap(cleaning.to_crore(filled), settings.band_min, settings.band_max)
 
 

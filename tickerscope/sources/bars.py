@@ -4,10 +4,13 @@ Vendors deliver bars in batches; a (ticker, date) can arrive in several
 deliveries and later ones may restate it. The *current* version of a bar is the
 one with the latest ``loaded_at``, ties going to the larger ``batch_id``.
 
-Picking it is a grouped ``max`` over a struct that starts with
-``(loaded_at, batch_id)``: the aggregate combines map-side, so a heavily
-re-delivered ticker collapses to one row per day before anything is shuffled,
-and the shuffle key (ticker, date) spreads even a hot ticker over many tasks.
+Picking it is a ``row_number`` over (ticker, date) ordered by delivery, kept
+where it is 1. Spark plans that filter as a window group limit, which already
+trims each input split to its latest version per day before the shuffle, and
+the shuffle key (ticker, date) spreads even a hot ticker over many tasks: a
+window partition holds the deliveries of one ticker and day. (A grouped ``max``
+over a struct would do the same but falls back to sort-based aggregation
+without code generation.)
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerscope.functions.columns import finite
@@ -41,18 +44,14 @@ def _restrict(bars: DataFrame, tickers=None, start=None, end=None) -> DataFrame:
 
 
 def latest_versions(bars: DataFrame) -> DataFrame:
-    """One row per (ticker, date): the latest delivered version, NaN and inf as NULL."""
-    rest = [c for c in BAR_COLUMNS if c not in ("ticker", "date", "loaded_at", "batch_id")]
-    best = bars.groupBy("ticker", "date").agg(F.max(F.struct("loaded_at", "batch_id", *rest)).alias("v"))
-    cols = []
-    for c in BAR_COLUMNS:
-        if c in ("ticker", "date"):
-            cols.append(F.col(c))
-        elif c in DOUBLE_COLUMNS:
-            cols.append(finite(F.col(f"v.{c}")).alias(c))
-        else:
-            cols.append(F.col(f"v.{c}").alias(c))
-    return best.select(*cols)
+    """One row per (ticker, date): the latest delivered version, NaN and inf as NULL.
+
+    Rows equal in (ticker, date, batch_id) are copies, so any one of the rows
+    ranked first stands for the day.
+    """
+    w = Window.partitionBy("ticker", "date").orderBy(F.col("loaded_at").desc(), F.col("batch_id").desc())
+    best = bars.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1)
+    return best.select(*[finite(F.col(c)).alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in BAR_COLUMNS])
 
 
 def scan_bars(raw: DataFrame, tickers: Iterable[str] | DataFrame | None = None, start=None, end=None) -> DataFrame:

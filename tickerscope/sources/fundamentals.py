@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerscope.functions.columns import parse_number, parse_whole_number
+from tickerscope.functions.columns import finite, number_text, whole_number
 
 # Output column, payload key and kind, in output order.
 FIELDS = (
@@ -83,18 +83,29 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def parse_payload(snapshots: DataFrame) -> DataFrame:
-    """Typed attribute columns from raw JSON payloads; bad values become NULL."""
+    """Typed attribute columns from raw JSON payloads; bad values become NULL.
+
+    Three projections, each reading the previous one's columns: trimmed text,
+    then the strict number rule, then the finiteness and whole-number checks.
+    Evaluating each step once per field keeps the generated code small; one
+    nested expression per field would repeat the regex and the cast several
+    times over.
+    """
     parsed = snapshots.withColumn("p", F.from_json("payload", _PAYLOAD, {"mode": "PERMISSIVE"}))
+    text = parsed.select("ticker", "fetched_at", *[F.trim(F.col(f"p.{key}")).alias(name) for name, key, _ in FIELDS])
+    numbers = text.select("ticker", "fetched_at", *[
+        (number_text(F.col(name)) if kind != "text" else F.col(name)).alias(name) for name, _, kind in FIELDS
+    ])
     cols = []
-    for name, key, kind in FIELDS:
-        raw = F.col(f"p.{key}")
+    for name, _, kind in FIELDS:
+        c = F.col(name)
         if kind == "double":
-            cols.append(parse_number(raw).alias(name))
+            cols.append(finite(c).alias(name))
         elif kind == "epoch":
-            cols.append(parse_whole_number(raw).alias(name))
+            cols.append(whole_number(c).alias(name))
         else:
-            cols.append(raw.alias(name))
-    return parsed.select("ticker", "fetched_at", *cols)
+            cols.append(c)
+    return numbers.select("ticker", "fetched_at", *cols)
 
 
 def parse_fundamentals(snapshots: DataFrame) -> DataFrame:

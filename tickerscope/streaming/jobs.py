@@ -37,8 +37,8 @@ def _run(stream: DataFrame, apply, checkpoint: str) -> None:
 def features_of(rows: DataFrame) -> DataFrame:
     """Returns, volatility and moving averages of current bars, per ticker by date."""
     df = ts.with_carried_change(rows.select("ticker", "date", "close"), "close", "returns")
-    return df.select("ticker", "date", "close", "returns", ts.volatility_column(20).alias("volatility"),
-                     ts.moving_average_column(50).alias("ma_50"), ts.moving_average_column(200).alias("ma_200"))
+    df = ts.with_moving_averages(ts.with_rolling_std(df, "returns", "volatility", 20), "close", (50, 200))
+    return df.select("ticker", "date", "close", "returns", "volatility", "ma_50", "ma_200")
 
 
 class StreamingBars:

@@ -66,15 +66,36 @@ class Profile:
     ranges: dict[str, tuple[float | None, float | None]]
 
 
+def _long(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(c, v) rows: column position and value (as double) of every listed column of every row.
+
+    An ``unpivot`` (one Expand operator inside generated code) rather than an
+    exploded array of structs, which is several times slower per value.
+    """
+    wide = df.select(*[_double(c).alias(f"v{i}") for i, c in enumerate(cols)])
+    return wide.unpivot([], wide.columns, "name", "v").select(
+        F.substring("name", 2, 10).cast("int").alias("c"), "v")
+
+
 def profile(df: DataFrame) -> Profile:
-    """The :class:`Profile` of ``df``, in one aggregate pass."""
-    nums = numeric_columns(df)
-    r = df.agg(F.count(F.lit(1)).alias("rows"),
-               *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(df.columns)],
-               *[F.min(_double(c)).alias(f"lo{i}") for i, c in enumerate(nums)],
-               *[F.max(_double(c)).alias(f"hi{i}") for i, c in enumerate(nums)]).first()
-    return Profile(r["rows"], {c: r[f"n{i}"] for i, c in enumerate(df.columns)},
-                   {c: (r[f"lo{i}"], r[f"hi{i}"]) for i, c in enumerate(nums)})
+    """The :class:`Profile` of ``df``, in one pass.
+
+    Values are laid out long and aggregated per column, so the aggregate keeps
+    three buffers whatever the width of ``df`` (a single aggregate with three
+    fields per column would exceed the field limit of Spark's code generation).
+    """
+    nums = set(numeric_columns(df))
+    # Every column as a double: numerics by value, others as 0 where present; a constant counts the rows.
+    as_values = df.select(F.lit(0.0).alias("__rows"), *[
+        (_double(c) if c in nums else F.when(F.col(c).isNotNull(), F.lit(0.0))).alias(c) for c in df.columns])
+    names = as_values.columns
+    stats = {r["c"]: r for r in _long(as_values, names).groupBy("c").agg(
+        F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+    rows = stats[0]["n"] if 0 in stats else 0
+    counts = {c: stats[i]["n"] if i in stats else 0 for i, c in enumerate(names) if i}
+    ranges = {c: ((stats[i]["lo"], stats[i]["hi"]) if i in stats else (None, None))
+              for i, c in enumerate(names) if i and c in nums}
+    return Profile(rows, counts, ranges)
 
 
 def null_profile(df: DataFrame) -> tuple[int, dict[str, int]]:
@@ -140,14 +161,14 @@ def _intervals(searches: list[dict]) -> dict[tuple, int]:
 def _in_interval_rows(df: DataFrame, cols: list[str], intervals: dict[tuple, int]) -> DataFrame:
     """(c, v, k, lo, hi) rows: one per row and interval k that the row's value of k's column falls into.
 
-    Values are laid out long as (column number, value) and joined with the
-    interval table -- at most two intervals per column, broadcast -- by column.
+    Values are laid out long and joined with the interval table -- at most two
+    intervals per column, broadcast -- by column position.
     """
     used = sorted({col for col, _, _ in intervals})
-    pairs = F.array(*[F.struct(F.lit(i).alias("c"), _double(cols[i]).alias("v")) for i in used])
-    long = df.select(F.explode(pairs).alias("e")).select("e.c", "e.v").where(F.col("v").isNotNull())
+    long = _long(df.select(*[cols[i] for i in used]), [cols[i] for i in used])
     table = df.sparkSession.createDataFrame(
-        [(col, k, float(lo), float(hi)) for (col, lo, hi), k in intervals.items()], "c int, k int, lo double, hi double")
+        [(used.index(col), k, float(lo), float(hi)) for (col, lo, hi), k in intervals.items()],
+        "c int, k int, lo double, hi double")
     return long.join(F.broadcast(table), "c").where(F.col("v").between(F.col("lo"), F.col("hi")))
 
 
@@ -175,18 +196,14 @@ def _rank_pass(df: DataFrame, cols: list[str], searches: list[dict]) -> None:
     """Resolve each search exactly from the sorted values of its interval.
 
     Every interval here holds at most ``FINAL_ROW_LIMIT`` rows (known from the
-    histogram that produced it), so one aggregate gathers each interval's values
-    -- a bounded list per interval -- without shuffling any rows.
+    histogram that produced it), so each interval's values are gathered as one
+    bounded, sorted list.
     """
     intervals = _intervals(searches)
-    aggs = []
-    for (col, lo, hi), k in intervals.items():
-        v = _double(cols[col])
-        aggs.append(F.sort_array(F.collect_list(F.when(v.between(F.lit(float(lo)), F.lit(float(hi))), v))).alias(f"k{k}"))
-    row = df.agg(*aggs).first()
+    lists = _in_interval_rows(df, cols, intervals).groupBy("k").agg(F.sort_array(F.collect_list("v")).alias("vs"))
+    values = {r["k"]: r["vs"] for r in lists.collect()}
     for sr in searches:
-        values = row[f"k{intervals[(sr['col'], sr['lo'], sr['hi'])]}"]
-        sr["value"] = values[int(sr["rank"] - sr["below"])]
+        sr["value"] = values[intervals[(sr["col"], sr["lo"], sr["hi"])]][int(sr["rank"] - sr["below"])]
 
 
 def impute_with(df: DataFrame, fills: dict[str, float | None], as_double: Iterable[str]) -> DataFrame:

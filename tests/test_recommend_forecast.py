@@ -20,6 +20,17 @@ def test_similarity_hand_case(spark):
     assert [(p.rank, p.ticker) for p in peers] == [(1, "A.NS"), (2, "B.NS")]
 
 
+def test_profiles_of_a_constant_column_are_exactly_equal(spark):
+    # The same value over different row counts: a plain floating-point mean can differ in its last bits.
+    c = 886.336625
+    rows = [("A.NS", float(i), c) for i in range(5)] + [("B.NS", float(i), c) for i in range(75)] + [("C.NS", 3.0, c)]
+    df = spark.createDataFrame(rows, "ticker string, ma_50 double, ma_200 double")
+    prof = {r.ticker: r for r in rec.trend_profiles(df).collect()}
+    assert {prof[t].ma_200 for t in prof} == {c}
+    scaled, present = rec.scaled_profiles(rec.trend_profiles(df))
+    assert {r.ma_200 for r in scaled.collect()} == {0.0}
+
+
 def test_top_scored_tickers_one_owner(spark):
     scored = spark.createDataFrame([("A.NS", D(2024, m, 1), 1.0 - m / 100) for m in range(1, 13)] +
                                    [("B.NS", D(2024, 1, 1), 0.5)], "ticker string, period date, s double")

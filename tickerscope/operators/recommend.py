@@ -39,10 +39,21 @@ def leader_period_rows(panel: DataFrame, winners: DataFrame, leaders: DataFrame)
     return panel.join(broadcast_if_small(led), "period")
 
 
+def exact_mean(c: str):
+    """Mean of a column in a group; exactly the value when all the group's values are equal.
+
+    A floating-point sum of n equal values divided by n can miss the value in
+    its last bits, differently for different n; profiles are min-max scaled
+    afterwards, which would blow such differences up to the whole [0, 1] range
+    of a column that is really constant.
+    """
+    return F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c))
+
+
 def trend_profiles(rows: DataFrame) -> DataFrame:
     """Mean of each present TREND column per ticker over its rows with no NULL TREND value."""
     present = [c for c in TREND if c in rows.columns]
-    prof = complete_rows(rows, present).groupBy("ticker").agg(*[F.avg(c).alias(c) for c in present])
+    prof = complete_rows(rows, present).groupBy("ticker").agg(*[exact_mean(c).alias(c) for c in present])
     return prof.select("ticker", *[(F.col(c) if c in present else F.lit(None).cast("double")).alias(c) for c in TREND])
 
 

@@ -48,9 +48,13 @@ def enrich(bars: DataFrame, fundamentals: DataFrame, market_returns: DataFrame)
     """Enriched rows of current ``bars``.
 
     ``market_returns`` are (date, returns) of the benchmark over its own series.
+    The windows run over the bar columns only; the ticker's fundamentals (one
+    row per ticker, broadcast after a size check) are attached afterwards, so
+    the shuffle and the window buffers never carry the attribute columns, and
+    the join keeps the rows partitioned by ticker for the per-ticker write.
     """
     m = market_returns.select("date", F.col("returns").alias("_m"))
-    j = valuation.with_fundamentals(bars, fundamentals).join(broadcast_if_small(m), "date", "left")
+    j = bars.select(*BAR_VALUE_COLUMNS).join(broadcast_if_small(m), "date", "left")
     w = Window.partitionBy("ticker").orderBy("date")
     carried = F.last("close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     j = j.withColumn("_carried_close", carried).withColumn(
@@ -64,11 +68,12 @@ def enrich(bars: DataFrame, fundamentals: DataFrame, market_returns: DataFrame)
         ratio(F.covar_samp(F.when(paired, F.col("_r")), F.when(paired, F.col("_m"))).over(whole),
               F.var_pop(F.when(paired, F.col("_m"))).over(whole)),
     )
-    return j.select(
+    features = j.select(*BAR_VALUE_COLUMNS, ts.change_52w_column().alias("change_52w"), beta.alias("market_beta"))
+    return valuation.with_fundamentals(features, fundamentals).select(
         *BAR_VALUE_COLUMNS,
         *valuation.ratio_columns(),
-        ts.change_52w_column().alias("change_52w"),
-        beta.alias("market_beta"),
+        "change_52w",
+        "market_beta",
         *ATTRIBUTES,
     )
 

@@ -67,14 +67,13 @@ class Profile:
 
 
 def _long(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(c, v) rows: column position and value (as double) of every listed column of every row.
+    """(c, v) rows: column name and value (as double) of every listed column of every row.
 
     An ``unpivot`` (one Expand operator inside generated code) rather than an
     exploded array of structs, which is several times slower per value.
     """
-    wide = df.select(*[_double(c).alias(f"v{i}") for i, c in enumerate(cols)])
-    return wide.unpivot([], wide.columns, "name", "v").select(
-        F.substring("name", 2, 10).cast("int").alias("c"), "v")
+    wide = df.select(*[_double(c).alias(c) for c in cols])
+    return wide.unpivot([], cols, "c", "v")
 
 
 def profile(df: DataFrame) -> Profile:
@@ -88,14 +87,11 @@ def profile(df: DataFrame) -> Profile:
     # Every column as a double: numerics by value, others as 0 where present; a constant counts the rows.
     as_values = df.select(F.lit(0.0).alias("__rows"), *[
         (_double(c) if c in nums else F.when(F.col(c).isNotNull(), F.lit(0.0))).alias(c) for c in df.columns])
-    names = as_values.columns
-    stats = {r["c"]: r for r in _long(as_values, names).groupBy("c").agg(
+    stats = {r["c"]: r for r in _long(as_values, as_values.columns).groupBy("c").agg(
         F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
-    rows = stats[0]["n"] if 0 in stats else 0
-    counts = {c: stats[i]["n"] if i in stats else 0 for i, c in enumerate(names) if i}
-    ranges = {c: ((stats[i]["lo"], stats[i]["hi"]) if i in stats else (None, None))
-              for i, c in enumerate(names) if i and c in nums}
-    return Profile(rows, counts, ranges)
+    counts = {c: stats[c]["n"] if c in stats else 0 for c in df.columns}
+    ranges = {c: (stats[c]["lo"], stats[c]["hi"]) if c in stats else (None, None) for c in df.columns if c in nums}
+    return Profile(stats["__rows"]["n"] if "__rows" in stats else 0, counts, ranges)
 
 
 def null_profile(df: DataFrame) -> tuple[int, dict[str, int]]:
@@ -162,14 +158,13 @@ def _in_interval_rows(df: DataFrame, cols: list[str], intervals: dict[tuple, int
     """(c, v, k, lo, hi) rows: one per row and interval k that the row's value of k's column falls into.
 
     Values are laid out long and joined with the interval table -- at most two
-    intervals per column, broadcast -- by column position.
+    intervals per column, broadcast -- by column name.
     """
-    used = sorted({col for col, _, _ in intervals})
-    long = _long(df.select(*[cols[i] for i in used]), [cols[i] for i in used])
+    used = [cols[i] for i in sorted({col for col, _, _ in intervals})]
     table = df.sparkSession.createDataFrame(
-        [(used.index(col), k, float(lo), float(hi)) for (col, lo, hi), k in intervals.items()],
-        "c int, k int, lo double, hi double")
-    return long.join(F.broadcast(table), "c").where(F.col("v").between(F.col("lo"), F.col("hi")))
+        [(cols[col], k, float(lo), float(hi)) for (col, lo, hi), k in intervals.items()],
+        "c string, k int, lo double, hi double")
+    return _long(df, used).join(F.broadcast(table), "c").where(F.col("v").between(F.col("lo"), F.col("hi")))
 
 
 def _histogram_pass(df: DataFrame, cols: list[str], searches: list[dict]) -> None:

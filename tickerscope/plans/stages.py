@@ -17,6 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerscope.sources import store
 
 _STAGES: dict[tuple, DataFrame] = {}
+# Other per-session caches of stored results (such as trained models), cleared together with the stages.
+_CACHES: list[dict] = [_STAGES]
+
+
+def register_cache(cache: dict) -> dict:
+    """Have :func:`forget_stages` clear ``cache`` too; returns it."""
+    _CACHES.append(cache)
+    return cache
 
 
 def stage(spark: SparkSession, name: str, key: tuple, build: Callable[[], DataFrame], stored: bool = False) -> DataFrame:
@@ -33,4 +41,6 @@ def stage(spark: SparkSession, name: str, key: tuple, build: Callable[[], DataFr
 
 
 def forget_stages() -> None:
-    _STAGES.clear()
+    """Forget every stored stage and registered cache of this process (after the inputs change)."""
+    for cache in _CACHES:
+        cache.clear()

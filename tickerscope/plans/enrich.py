@@ -38,9 +38,12 @@ def enriched_schema() -> T.StructType:
     return T.StructType([T.StructField(c, types[c], True) for c in ENRICHED_COLUMNS])
 
 
-def enrichment_tickers(universe: DataFrame, raw_bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """Universe tickers that are not rejected (rejected ones are reported, not fatal)."""
-    rejected = valuation.rejected_tickers(universe, raw_bars, fundamentals)
+def enrichment_tickers(universe: DataFrame, bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """Universe tickers that are not rejected (rejected ones are reported, not fatal).
+
+    ``bars`` are landed deliveries or current bars: only which tickers have rows matters.
+    """
+    rejected = valuation.rejected_tickers(universe, bars, fundamentals)
     return universe.select("ticker").join(rejected, "ticker", "left_anti")
 
 
@@ -97,10 +100,12 @@ def build_enriched(spark: SparkSession, base_dir: str, settings: Settings = DEFA
     universe = ingest.universe(spark, base_dir)
     if settings.universe_size is not None:
         universe = universe.where(F.col("ordinal") <= settings.universe_size)
-    raw = read_table(spark, base_dir, "daily_bars")
     fundamentals = ingest.fundamentals(spark, base_dir)
-    keep = enrichment_tickers(universe, raw, fundamentals)
-    bars = ingest.current_bars(spark, base_dir).join(broadcast_if_small(keep), "ticker", "left_semi")
+    current = ingest.current_bars(spark, base_dir)
+    # A ticker has landed rows exactly when it has current bars, and the stored
+    # current bars are cheaper to read than every delivery.
+    keep = enrichment_tickers(universe, current, fundamentals)
+    bars = current.join(broadcast_if_small(keep), "ticker", "left_semi")
     index = index_src.scan_index(read_table(spark, base_dir, "index_bars"), [settings.index_symbol])
     market = ts.index_returns(index).select("date", "returns")
     path = out_dir or store.fresh_dir(spark, "enriched")

@@ -3,7 +3,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tickerscope.operators import cleaning
 from tickerscope.operators import timeseries as ts

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import _parse_datatype_string
-from pyspark.sql import functions as F
 
 from tickerscope.operators import timeseries as ts
 from tickerscope.operators.resample import resample_last

@@ -41,6 +41,10 @@ def daily_features(enriched: DataFrame) -> DataFrame:
        whether the ticker reports revenue at all;
     2. after dropping rows without revenue: position and 10-row block sums;
     3. the revenue slope and the moving averages from lagged block sums.
+
+    The columns the windows do not read travel packed in one struct, so each
+    window operator and the projections between them copy one field instead of
+    some fifty.
     """
     w = Window.partitionBy("ticker").orderBy("date")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -50,7 +54,10 @@ def daily_features(enriched: DataFrame) -> DataFrame:
 
     n_vol = 20
     close_names = [f"_close_{k}" for k in range(n_vol + 1)]
-    df = enriched.select(
+    read = ["ticker", "date", "close", "earnings", "revenue"]
+    rest = [c for c in enriched.columns if c not in read]
+    packed = enriched.select(*read, F.struct(*rest).alias("_rest")) if rest else enriched.select(*read)
+    df = packed.select(
         "*",
         carried("earnings", 0).alias("_earn_0"),
         carried("earnings", 1).alias("_earn_1"),
@@ -59,7 +66,7 @@ def daily_features(enriched: DataFrame) -> DataFrame:
     )
     ret_names = [f"_ret_{k}" for k in range(n_vol)]
     df = df.select(
-        *enriched.columns,
+        *packed.columns,
         (ratio(F.col("_earn_0"), F.col("_earn_1")) - 1).alias("earnings_growth_rate"),
         *[(ratio(F.col(close_names[k]), F.col(close_names[k + 1])) - 1).alias(c) for k, c in enumerate(ret_names)],
         "_reports",
@@ -69,7 +76,8 @@ def daily_features(enriched: DataFrame) -> DataFrame:
     df = df.withColumn("time_index", F.when(F.col("_reports"), F.row_number().over(w) - 1).cast("bigint"))
     df = ts.with_moving_averages(df, "close", (50, 200), extra=[
         F.regr_slope("revenue", "time_index").over(whole).alias("revenue_trend")])
-    return df.select(*enriched.columns, *FEATURE_COLUMNS)
+    return df.select(*[F.col(c) if c in read else F.col(f"_rest.{c}").alias(c) for c in enriched.columns],
+                     *FEATURE_COLUMNS)
 
 
 def clean_daily(features: DataFrame, settings: Settings, exact: bool = True) -> DataFrame:

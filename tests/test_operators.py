@@ -82,6 +82,35 @@ def test_change_52w_volatility_and_averages(spark):
     assert vol[19].volatility is None and vol[20].volatility is not None
 
 
+def test_rolling_windows_match_brute_force_with_gaps(spark):
+    rnd = random.Random(5)
+    rows = []
+    for t, n in (("A.NS", 260), ("B.NS", 30), ("C.NS", 1)):
+        for i, d in enumerate(days(n)):
+            # A few missing closes and a zero close, as vendor bars have.
+            close = None if rnd.random() < 0.05 else (0.0 if i == 100 else rnd.uniform(50, 150))
+            rows.append((t, d, close))
+    df = spark.createDataFrame(rows, "ticker string, date date, close double")
+    ma = {(r.ticker, r.date): r for r in ts.moving_averages(df).collect()}
+    vol = {(r.ticker, r.date): r.volatility for r in ts.rolling_volatility(ts.daily_returns(df)).collect()}
+    for t in ("A.NS", "B.NS", "C.NS"):
+        series = [(d, c) for tt, d, c in rows if tt == t]
+        carried, returns = None, []
+        for d, c in series:
+            prev, carried = carried, (c if c is not None else carried)
+            returns.append(None if prev in (None, 0.0) or carried is None else carried / prev - 1)
+        for i, (d, _) in enumerate(series):
+            for n in (50, 200):
+                frame = [c for _, c in series[max(0, i - n + 1): i + 1]]
+                want = sum(frame) / n if len(frame) == n and None not in frame else None
+                got = getattr(ma[(t, d)], f"ma_{n}")
+                assert (got is None) == (want is None) and (want is None or got == pytest.approx(want, rel=1e-12))
+            frame = returns[max(0, i - 19): i + 1]
+            want = float(np.std(frame, ddof=1)) if len(frame) == 20 and None not in frame else None
+            got = vol[(t, d)]
+            assert (got is None) == (want is None) and (want is None or got == pytest.approx(want, rel=1e-9))
+
+
 def test_beta_is_sample_cov_over_population_var(spark):
     m = [0.01, -0.02, 0.03]
     aligned = spark.createDataFrame([("A.NS", d, 2 * x, x) for d, x in zip(days(3), m)] + [("B.NS", D(2024, 1, 1), 0.1, 0.1)],

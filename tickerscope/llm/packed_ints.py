@@ -51,24 +51,21 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows[:, :BLOCK] = body.reshape(blocks, BLOCK)
     ends = np.minimum(len(values) - np.arange(blocks) * BLOCK, BLOCK)
     selectors = _selectors(rows)
-    at, lane = np.zeros(blocks, np.int64), np.arange(blocks)
-    lanes, places, chosen = [], [], []
+    at, lane, used = np.zeros(blocks, np.int64), np.arange(blocks), np.zeros(blocks, np.int64)
+    found = []
     while len(lane):  # the next word of every block that has values left
         s = selectors[lane, at]
-        lanes.append(lane)
-        places.append(at)
-        chosen.append(s)
+        found.append((lane, at, s, used[lane]))
+        used[lane] += 1 + (s == ESCAPE)
         at = at + COUNTS[s]
         more = at < ends[lane]
         lane, at = lane[more], at[more]
-    if not lanes:
+    if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    lane, place, s = np.concatenate(lanes), np.concatenate(places), np.concatenate(chosen)
-    order = np.lexsort((place, lane)) if blocks > 1 else np.arange(len(lane))
-    lane, place, s = lane[order], place[order], s[order]
-    size = 1 + (s == ESCAPE)
-    target = np.cumsum(size) - size
-    words = np.zeros(int(size.sum()), np.uint64)
+    lane, place, s, target = (np.concatenate(x) for x in zip(*found))
+    first = np.cumsum(used) - used
+    target += first[lane]
+    words = np.zeros(int(used.sum()), np.uint64)
     for k in np.unique(s).tolist():
         mine = np.flatnonzero(s == k)
         if k == ESCAPE:
@@ -79,7 +76,7 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for j in range(int(COUNTS[k])):
             word |= rows[lane[mine], place[mine] + j] << np.uint64(4 + j * int(WIDTHS[k]))
         words[target[mine]] = word
-    return words, target[np.searchsorted(lane, np.arange(blocks))]
+    return words, first
 
 
 def unpack(words: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tickerscope.llm import packed_ints
 
 FRAME_TOKENS = 1 << 20
-CACHED_PIECES = 1_200_000
+CACHED_PIECES = 1_500_000
 JOINED_PIECES = 500
-SPACE = "\u0120"  # how byte-level vocabularies write a space
+OPENINGS = ("\u0120", "\u010a")  # how byte-level vocabularies write a space and a line end
 FRAME = "part int, frame int, n_tokens long, doc_ids array<long>, lengths array<long>, blocks array<long>, words binary"
 
 
@@ -44,10 +44,10 @@ class Numbered(dict):
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece between spaces once.
 
-    Such a tokenizer never joins a space to what stands before it, so a text's ids are
-    those of its pieces, each with the space before it. That fails only where a space has
-    white space on both sides, or where a special token stands in the text; those texts
-    are encoded whole.
+    Such a tokenizer never joins a space or line end to what stands before it, so a text's
+    ids are those of its pieces, each with the space or line end before it. That fails only
+    where white space meets white space, or where a special token stands in the text;
+    those texts are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -57,7 +57,7 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.spaced[[i for t, i in vocabulary.items() if t.startswith(SPACE)]] = True
+        self.spaced[[i for t, i in vocabulary.items() if t.startswith(OPENINGS)]] = True
         self.clear()
 
     def clear(self) -> None:
@@ -74,9 +74,9 @@ class Encoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces that were not met before. A piece starts with a space unless it starts a text."""
-        opens = np.array([len(p) < 2 or p[1].isspace() for p in pieces])
+        opens = np.array([p[:1] == "\n" or len(p) < 2 or p[1].isspace() for p in pieces])
         closes = np.array([not p or p[-1].isspace() for p in pieces])
-        alone = opens | closes | np.array([p[:1] != " " or any(t in p for t in self.special) for p in pieces])
+        alone = closes | np.array([p[:1] not in (" ", "\n") or p[1:2].isspace() or any(t in p for t in self.special) for p in pieces])
         # The others are encoded many to a text, in which each begins at an id that starts with a space.
         plain = [p for p, x in zip(pieces, alone) if not x]
         joined = self._ids(["".join(plain[i:i + JOINED_PIECES]) for i in range(0, len(plain), JOINED_PIECES)])
@@ -99,13 +99,13 @@ class Encoder:
         pieces: list[str] = []
         counts = np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
-            own = text.split(" ")
+            own = text.replace("\n", " \1").split(" ")
             own[0] = "\0" + own[0]  # not the same piece as after a space
             counts[i] = len(own)
             pieces += own
         at = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
         if self.index.new:
-            self._learn([p[1:] if p[:1] == "\0" else " " + p for p in self.index.new])
+            self._learn([p[1:] if p[:1] == "\0" else "\n" + p[1:] if p[:1] == "\1" else " " + p for p in self.index.new])
             self.index.new.clear()
         size = self.size[at]
         ends = np.cumsum(size)
@@ -114,7 +114,7 @@ class Encoder:
         total = np.concatenate([[0], ends])[np.concatenate([[0], last])]
         odd = np.zeros(len(texts), bool)
         odd[np.searchsorted(last, 1 + np.flatnonzero(self.closes[at[:-1]] & self.opens[at[1:]]), "right").clip(max=len(texts) - 1)] = True
-        odd |= np.array([any(t in text for t in self.special) or "\0" in text for text in texts], bool)
+        odd |= np.array([any(t in text for t in self.special) or "\0" in text or "\1" in text for text in texts], bool)
         if not odd.any():
             return ids, np.diff(total)
         each = np.split(ids, total[1:-1])

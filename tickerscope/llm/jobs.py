@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerscope.llm import decontaminate, mixing, similar, tokens, vector_search
+from tickerscope.llm import decontaminate, mixing, quality, secrets, similar, tokens, toxicity, vector_search
 from tickerscope.sources import store
 
 END_OF_DOCUMENT = 2
@@ -27,6 +27,33 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     return decontaminate.find_passages(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that nothing is learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of each document, learned from two of three folds of the labels."""
+    labels = _table(spark, tables, "labels").where(~_held_out(3, 1)).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score(_table(spark, tables, "documents"), labels)
+    return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of each document, learned from four of five folds of the labels."""
+    labels = _table(spark, tables, "labels").where(~_held_out(5, 0)).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(_table(spark, tables, "documents"), labels)
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", "predicted", "direct", "misspelled", "quoted")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in each document: counts of the known forms, their checksum, and all spans."""
+    found = secrets.find_secrets(_table(spark, tables, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] < len(secrets.PATTERNS))
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(secrets.PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(secrets.listed(known), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+
+
 def token_checksums(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as token files, read them back, and return each document's place, size and checksum."""
     path = store.fresh_dir(spark, "tokens")

@@ -160,7 +160,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     member = store.materialize(full.join(classes, ["n_shingles", "h1", "h2"]).select("doc_id", "rep", "n_shingles", "keys"),
                                store.fresh_dir(spark, "similar-classes"))
     tiles = store.materialize(_tiles(member.where("doc_id = rep"), percent), store.fresh_dir(spark, "similar-tiles"))
-    sets = store.materialize(docs.join(tiles.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+    # The documents to compare grow with the corpus, so they are never broadcast.
+    sets = store.materialize(docs.join(tiles.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").mapInArrow(
         _whole_sets, "doc_id long, items binary"), store.fresh_dir(spark, "similar-items"))
 
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))

@@ -89,19 +89,25 @@ class Words(NamedTuple):
     end: np.ndarray
 
 
-def hash_words(values: np.ndarray, offsets: np.ndarray) -> Words:
-    """Split and hash the words of texts given as bytes and offsets. ``start`` and ``end`` are byte positions."""
-    white = np.zeros(256, bool)
-    white[[9, 10, 11, 12, 13, 32]] = True
+WORD_BYTES = np.ones(256, bool)
+WORD_BYTES[[9, 10, 11, 12, 13, 32]] = False
+
+
+def runs(values: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of wanted byte values; no run crosses from text to text."""
     inside = np.zeros(len(values) + 2, bool)
-    np.logical_not(white[values], out=inside[1:-1])
-    edge = inside[1:] != inside[:-1]
+    inside[1:-1] = wanted[values]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     cut = offsets[1:-1]
-    cut = np.unique(cut[inside[cut] & inside[cut + 1]]) if len(cut) else cut
-    edges = np.flatnonzero(edge)
-    if len(cut):  # texts that meet without white space between them
+    cut = np.unique(cut[inside[cut] & inside[cut + 1]])
+    if len(cut):  # texts that meet within a run
         edges = np.sort(np.concatenate([edges, cut, cut]))
-    start, end = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def hash_words(values: np.ndarray, offsets: np.ndarray) -> Words:
+    """Split and hash the words of texts given as bytes and offsets. ``start`` and ``end`` are byte positions."""
+    start, end = runs(values, offsets, WORD_BYTES)
     prefix = prefix_hash(byte_codes(True)[values])
     return Words(span_hash(prefix, start, end) if len(start) else np.zeros(0, np.uint64),
                  np.searchsorted(start, offsets), start, end)

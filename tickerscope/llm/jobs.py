@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerscope.llm import decontaminate, mixing, quality, secrets, similar, tokens, toxicity, vector_search
+from tickerscope.llm import decontaminate, mixing, quality, repeats, secrets, similar, tokens, toxicity, vector_search
 from tickerscope.sources import store
 
 END_OF_DOCUMENT = 2
@@ -35,7 +38,8 @@ def _held_out(folds: int, fold: int) -> Column:
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of each document, learned from two of three folds of the labels."""
     labels = _table(spark, tables, "labels").where(~_held_out(3, 1)).select("doc_id", F.col("quality").alias("label"))
-    scored = quality.score(_table(spark, tables, "documents"), labels)
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    scored = quality.score(documents, quality.train(documents, labels))
     return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", "predicted")
 
 
@@ -54,6 +58,21 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(secrets.listed(known), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
 
 
+def _cut_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [(t or "").encode() for t in batch["text"].to_pylist()]
+        kept = [repeats.cut(t, s) for t, s in zip(texts, batch["repeats"].to_pylist())]
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch["doc_id"], "n_bytes": [len(t) for t in texts], "n_removed": [len(t) - len(k) for t, (k, _) in zip(texts, kept)],
+            "n_spans": [n for _, n in kept], "kept_sha256": [hashlib.sha256(k).hexdigest() for k, _ in kept]})
+
+
+def repeats_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the passages that occur earlier."""
+    return repeats.with_repeats(_table(spark, tables, "documents")).mapInArrow(
+        _cut_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
 def token_checksums(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as token files, read them back, and return each document's place, size and checksum."""
     path = store.fresh_dir(spark, "tokens")

@@ -8,6 +8,7 @@ column expression, which scores any number of documents without Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import inf, log
 from typing import NamedTuple
@@ -32,8 +33,9 @@ class Rule(NamedTuple):
     limits: tuple[tuple[str, float, float], ...]
     weight: float
 
-    def column(self) -> Column:
-        tests = [(F.col(n) > low if low > -inf else F.lit(True)) & (F.col(n) <= high if high < inf else F.lit(True))
+    def column(self, statistic: Callable[[str], Column]) -> Column:
+        """Whether a text keeps all limits; ``statistic`` gives the column of a name."""
+        tests = [(statistic(n) > low if low > -inf else F.lit(True)) & (statistic(n) <= high if high < inf else F.lit(True))
                  for n, low, high in self.limits]
         return reduce(Column.__and__, tests)
 
@@ -44,10 +46,14 @@ class Model(NamedTuple):
     rules: tuple[Rule, ...]
     offset: float
 
-    def score(self) -> Column:
-        """Probability of label 1 from the statistics' columns."""
-        total = reduce(Column.__add__, [F.when(r.column(), r.weight).otherwise(0.0) for r in self.rules], F.lit(self.offset))
-        return 1 / (1 + F.exp(-total))
+    def score(self, text: Column) -> Column:
+        """Probability of label 1 for a text."""
+        def total(row: Column) -> Column:
+            return reduce(Column.__add__, [F.when(r.column(lambda n: row[n]), r.weight).otherwise(0.0) for r in self.rules], F.lit(self.offset))
+
+        # Bound to one variable, the statistics are computed once, however many rules use them.
+        row = F.struct(*[c.alias(n) for n, c in statistics(text).items()])
+        return 1 / (1 + F.exp(-F.transform(F.array(row), total)[0]))
 
 
 def statistics(text: Column) -> dict[str, Column]:
@@ -84,12 +90,10 @@ def _paths(node, names: list[str], limits: dict[str, tuple[float, float]]) -> li
 def fit(rows: DataFrame, names: list[str], seed: int = 0) -> Model:
     """Fit the ensemble on ``rows`` with the statistics ``names`` and a ``label`` of 0 or 1.
 
-    At most ``TRAINING_ROWS`` rows are used, chosen by a hash of their content. Rows
-    without a label are left out; if only one label occurs, every text gets its share.
+    If only one label occurs, every text gets it; without rows, every text scores a half.
     """
     spark = rows.sparkSession
-    rows = rows.where("label in (0, 1)").select(F.col("label").cast("double"), *names)
-    rows = store.materialize(rows.orderBy(F.xxhash64(*names, "label")).limit(TRAINING_ROWS), store.fresh_dir(spark, "quality-training"))
+    rows = store.materialize(rows.select(F.col("label").cast("double"), *names), store.fresh_dir(spark, "quality-training"))
     labels = {r["label"] for r in rows.select("label").distinct().collect()}
     if len(labels) < 2:
         return Model((), 20.0 if labels == {1.0} else -20.0 if labels else 0.0)
@@ -100,28 +104,34 @@ def fit(rows: DataFrame, names: list[str], seed: int = 0) -> Model:
     if not rules:
         share = rows.agg(F.avg("label")).first()[0]
         return Model((), log(share / (1 - share)))
-    marks = F.array(*[r.column().cast("double") for r in rules])
+    marks = F.array(*[r.column(F.col).cast("double") for r in rules])
     fitted = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=100).fit(
         rows.select("label", array_to_vector(marks).alias("features")))
     kept = tuple(Rule(r.limits, float(w)) for r, w in zip(rules, fitted.coefficients) if w)
     return Model(kept, float(fitted.intercept))
 
 
-def score(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score, predicted) for every document, learned from ``labels`` (doc_id, label).
+def train(documents: DataFrame, labels: DataFrame) -> Model:
+    """Fit the ensemble on the documents that ``labels`` (doc_id, label: 1 for good) names.
 
-    ``documents`` needs doc_id and text; other columns are ignored. ``score`` is the
-    probability of label 1, and ``predicted`` is 1 from a half on. Labels of unknown documents are ignored.
+    At most ``TRAINING_ROWS`` labels are used, chosen by a hash of their ids. Labels that
+    are null or of unknown documents are left out.
     """
-    spark = documents.sparkSession
+    chosen = labels.where("label in (0, 1)").select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "label").limit(TRAINING_ROWS)
     columns = statistics(F.col("text"))
-    rows = store.materialize(documents.select("doc_id", *[c.alias(n) for n, c in columns.items()]), store.fresh_dir(spark, "quality-statistics"))
-    model = fit(rows.join(labels.select("doc_id", "label"), "doc_id"), list(columns))
-    scored = rows.select("doc_id", model.score().alias("score"))
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", *[c.alias(n) for n, c in columns.items()])
+    return fit(rows, list(columns))
+
+
+def score(documents: DataFrame, model: Model) -> DataFrame:
+    """``documents`` with the columns score (the probability of label 1) and predicted (1 from a half on).
+
+    A null text is scored like an empty one.
+    """
+    scored = documents.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents predicted to be of good quality (label 1), with all their columns."""
-    good = score(documents, labels).where("predicted = 1").select("doc_id")
-    return documents.join(good, "doc_id", "left_semi").select(documents.columns)
+    return documents.where(train(documents, labels).score(F.col("text")) >= 0.5)

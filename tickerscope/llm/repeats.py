@@ -34,7 +34,7 @@ LENGTH = 100
 GRAM = 29
 WINDOWS = LENGTH - GRAM + 1
 GROUP_CONTEXTS = 50_000
-SHARD_CONTEXTS = 40_000
+SHARD_CONTEXTS = 10_000
 ROWS = ("gram", "ctx", "doc_id", "lo", "at", "hi")
 
 
@@ -117,7 +117,7 @@ def maximal_repeats(texts: list[bytes], starts: np.ndarray, first: np.ndarray, l
     width = int(size.max())
     whole = np.frombuffer(b"".join(texts) + bytes(width), np.uint8)
     begin = np.concatenate([[0], np.cumsum([len(t) for t in texts])])[first] + starts
-    rows = whole[begin[:, None] + np.arange(width)]
+    rows = np.lib.stride_tricks.sliding_window_view(whole, width)[begin]
     rows[np.arange(width) >= size[:, None]] = 0
     order = np.argsort(rows.view(f"S{width}").ravel(), kind="stable")
     rows, size = rows[order], size[order]
@@ -163,15 +163,17 @@ def _shard_repeats(rows: pd.DataFrame) -> pd.DataFrame:
     begin = np.flatnonzero(new)
     low, high = (f.reduceat(before[order], begin) for f in (np.minimum, np.maximum))
     keep = order[((low != high) | (low < 0))[group] & (np.diff(np.append(begin, len(order))) > 1)[group]]
-    out = []
-    for length, found in maximal_repeats(texts, start[keep], text[keep]):
-        t, s = text[keep[found]], start[keep[found]]
-        place = np.lexsort((lo[t] + s, doc[t]))
-        t, s = t[place], s[place]
-        later = (doc[t] != doc[t[0]]) | (lo[t] + s != lo[t[0]] + s[0])
-        out.append(np.stack([doc[t], lo[t] + s, lo[t] + s + length])[:, later])
-    spans = np.concatenate(out, axis=1) if out else np.zeros((3, 0), np.int64)
-    return pd.DataFrame(spans.T, columns=["doc_id", "start", "end"]).drop_duplicates()
+    doc_number, t, s = np.unique(doc, return_inverse=True)[1], text[keep], start[keep]
+    scale = int(lo.max()) + 2 * LENGTH + WINDOWS
+    place = doc_number[t] * scale + lo[t] + s  # all texts on one scale, far enough apart
+    length = np.zeros(len(keep), np.int64)
+    for size, found in maximal_repeats(texts, s, t):
+        later = found[place[found] > place[found].min()]
+        length[later] = np.maximum(length[later], size)
+    order = np.flatnonzero(length)[np.argsort(place[length > 0], kind="stable")]
+    begin, end = merge(place[order], place[order] + length[order])
+    docs = np.unique(doc)[begin // scale]
+    return pd.DataFrame({"doc_id": docs, "start": begin % scale, "end": end - begin // scale * scale})
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,9 +193,10 @@ def repeated_spans(documents: DataFrame, group_contexts: int = GROUP_CONTEXTS) -
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long"), "text")
     rows = docs.mapInArrow(_anchor_rows, "gram long, ctx long, doc_id long, lo int, at int, hi int")
-    same = Window.partitionBy("gram")
-    rows = (rows.withColumn("again", F.coalesce(F.lag("ctx").over(same.orderBy("ctx", "doc_id", "at")) == F.col("ctx"), F.lit(False)))
-            .withColumn("several", F.min("ctx").over(same) < F.max("ctx").over(same))
+    same = Window.partitionBy("gram").orderBy("ctx", "doc_id", "at")
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (rows.withColumn("again", F.coalesce(F.lag("ctx").over(same) == F.col("ctx"), F.lit(False)))
+            .withColumn("several", F.first("ctx").over(whole) != F.last("ctx").over(whole))
             .withColumn("marked", F.col("again") | (F.col("at") < 0)).where("marked or several"))
     rows = store.materialize(rows.select("gram", "doc_id", "lo", "at", "hi", "marked"), store.fresh_dir(spark, "repeat-anchors"))
     marked = rows.where("marked").select("doc_id", F.col("lo").cast("long").alias("start"), F.col("hi").cast("long").alias("end"))

@@ -1,9 +1,9 @@
 """Token files: whole texts as packed token ids, in ascending document order.
 
 A token file is a Parquet dataset. Each row is a frame: the ids and token counts of
-some consecutive documents, and all their token ids packed by ``packed_ints``. Frames
-are numbered within parts, and parts in document order, so a document's place in the
-whole sequence follows from the frames' sizes alone.
+some consecutive documents, and all their token ids packed by ``packed_ints``. A frame
+lists how many ids come before it in its part, and parts are numbered in document order,
+so a document's place in the whole sequence follows from the parts' sizes.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from tickerscope.llm import packed_ints
 
-FRAME_TOKENS = 1 << 20
-CACHED_PIECES = 1_500_000
+FRAME_BYTES = 1 << 21
+CACHED_PIECES = 300_000
 JOINED_PIECES = 500
 OPENINGS = ("\u0120", "\u010a")  # how byte-level vocabularies write a space and a line end
-FRAME = "part int, frame int, n_tokens long, doc_ids array<long>, lengths array<long>, blocks array<long>, words binary"
+WHITE = frozenset(["", *(chr(c) for c in range(0x3001) if chr(c).isspace())])
+FRAME = "part int, first long, n_tokens long, doc_ids array<long>, lengths array<long>, blocks array<long>, words binary"
 
 
 class Numbered(dict):
@@ -58,25 +59,37 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for t, i in vocabulary.items() if t.startswith(OPENINGS)]] = True
-        self.clear()
-
-    def clear(self) -> None:
         self.index = Numbered()
         self.ids = np.zeros(0, np.uint32)
         self.start = np.zeros(0, np.int64)
         self.size = np.zeros(0, np.int64)
+        self.used = np.zeros(0, np.int64)
         self.opens = np.zeros(0, bool)
         self.closes = np.zeros(0, bool)
 
+    def _forget(self) -> None:
+        """Keep only the most used half of the pieces; most others will never come again."""
+        keep = np.sort(np.argsort(-self.used, kind="stable")[:CACHED_PIECES // 2])
+        pieces = list(self.index)
+        self.index = Numbered()
+        self.index.update((pieces[k], i) for i, k in enumerate(keep.tolist()))
+        size = self.size[keep]
+        start = np.cumsum(size) - size
+        self.ids = self.ids[np.repeat(self.start[keep] - start, size) + np.arange(int(size.sum()))]
+        self.start, self.size, self.used = start, size, self.used[keep] // 2
+        self.opens, self.closes = self.opens[keep], self.closes[keep]
+
     def _ids(self, texts: list[str]) -> np.ndarray:
         found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces that were not met before. A piece starts with a space unless it starts a text."""
-        opens = np.array([p[:1] == "\n" or len(p) < 2 or p[1].isspace() for p in pieces])
-        closes = np.array([not p or p[-1].isspace() for p in pieces])
-        alone = closes | np.array([p[:1] not in (" ", "\n") or p[1:2].isspace() or any(t in p for t in self.special) for p in pieces])
+        closes = np.array([p[-1:] in WHITE for p in pieces])
+        second = np.array([p[1:2] in WHITE for p in pieces])
+        opener = np.array([p[:1] for p in pieces])
+        opens = second | (opener == "\n")
+        alone = closes | second | ((opener != "\n") & (opener != " "))
         # The others are encoded many to a text, in which each begins at an id that starts with a space.
         plain = [p for p, x in zip(pieces, alone) if not x]
         joined = self._ids(["".join(plain[i:i + JOINED_PIECES]) for i in range(0, len(plain), JOINED_PIECES)])
@@ -95,7 +108,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, ids of each text)."""
         if len(self.index) > CACHED_PIECES:
-            self.clear()
+            self._forget()
         pieces: list[str] = []
         counts = np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
@@ -107,6 +120,7 @@ class Encoder:
         if self.index.new:
             self._learn([p[1:] if p[:1] == "\0" else "\n" + p[1:] if p[:1] == "\1" else " " + p for p in self.index.new])
             self.index.new.clear()
+        self.used = np.bincount(at, minlength=len(self.index)) + np.pad(self.used, (0, len(self.index) - len(self.used)))
         size = self.size[at]
         ends = np.cumsum(size)
         ids = self.ids[np.repeat(self.start[at] - ends + size, size) + np.arange(int(size.sum()))]
@@ -139,20 +153,20 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str, p
     empty text is ``end_id`` alone. Rows with equal doc_id are all kept, in any order.
     """
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, frame = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, first = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            docs, texts = batch["doc_id"].to_numpy(), [t or "" for t in batch["text"].to_pylist()]
-            step = 1 + len(texts) * FRAME_TOKENS // max(1, sum(map(len, texts)) + len(texts))
+            docs, texts = batch["doc_id"].to_numpy(), batch["text"]
+            step = 1 + len(texts) * FRAME_BYTES // max(1, texts.nbytes)
             for i in range(0, len(texts), step):
-                ids, size = encoder.encode(texts[i:i + step])
+                ids, size = encoder.encode([t or "" for t in texts.slice(i, step).to_pylist()])
                 ids = np.insert(ids, np.cumsum(size), end_id)
                 words, blocks = packed_ints.pack(ids)
                 yield pa.RecordBatch.from_pylist(
-                    [{"part": part, "frame": frame, "n_tokens": len(ids), "doc_ids": docs[i:i + step], "lengths": size + 1,
+                    [{"part": part, "first": first, "n_tokens": len(ids), "doc_ids": docs[i:i + step], "lengths": size + 1,
                       "blocks": blocks, "words": words.tobytes()}],
-                    pa.schema([("part", pa.int32()), ("frame", pa.int32()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                    pa.schema([("part", pa.int32()), ("first", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                                ("lengths", pa.list_(pa.int64())), ("blocks", pa.list_(pa.int64())), ("words", pa.binary())]))
-                frame += 1
+                first += len(ids)
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     parts = parts or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -185,9 +199,8 @@ def _read(spark: SparkSession, path: str, column: str, kind: pa.DataType, digest
 
     frames = spark.read.parquet(path)
     sizes = frames.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    before = (Window.unboundedPreceding, -1)
-    parts = sizes.select("part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(*before)), F.lit(0)).alias("base"))
-    starts = (frames.select("part", "frame", "n_tokens").join(parts, "part")
-              .select("part", "frame", (F.col("base") + F.coalesce(F.sum("n_tokens").over(
-                  Window.partitionBy("part").orderBy("frame").rowsBetween(*before)), F.lit(0))).alias("first")))
-    return frames.join(starts, ["part", "frame"]).mapInArrow(documents, f"doc_id long, start long, n_tokens long, {column}")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each part, as many as there were partitions when the files were written.
+    parts = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    placed = frames.join(F.broadcast(parts), "part").withColumn("first", F.col("first") + F.col("before"))
+    return placed.mapInArrow(documents, f"doc_id long, start long, n_tokens long, {column}")

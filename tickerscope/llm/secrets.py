@@ -61,17 +61,23 @@ def _pairs(run: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each symbol pair from (text, random: whether the sample is a random string).
 
-    Only runs of two or more key characters count. Without samples of a kind its pairs are equally likely.
+    Only texts of two or more key characters count. Without samples of a kind its pairs are equally likely.
     """
     size = len(SYMBOLS)
-    counts = samples.where(F.col("text").rlike("^[A-Za-z0-9+/=_-]{2,}$")).select("random", F.explode(_pairs(F.col("text"))).alias("pair")).groupBy("random", "pair").count().collect()
-    seen = {(r["random"], r["pair"]): r["count"] for r in counts}
-    out = []
-    for first in range(size):
-        total = {k: size + sum(seen.get((k, first * size + i), 0) for i in range(size)) for k in (True, False)}
-        out += [log((1 + seen.get((True, p), 0)) / total[True]) - log((1 + seen.get((False, p), 0)) / total[False])
-                for p in range(first * size, (first + 1) * size)]
-    return out
+    runs = samples.where(F.col("text").rlike("^[A-Za-z0-9+/=_-]{2,}$"))
+    counts = runs.select("random", F.explode(_pairs(F.col("text"))).alias("pair")).groupBy("random", "pair").count().collect()
+    # In a random string no letter is likelier than another, so its letters are counted as one class.
+    group = [max(0, i - 25) for i in range(size)]
+    members = [26, 1, 1, 1]
+    random, ordinary = [[1] * 4 for _ in range(4)], [[1] * size for _ in range(size)]
+    for r in counts:
+        first, second = divmod(r["pair"], size)
+        if r["random"]:
+            random[group[first]][group[second]] += r["count"]
+        else:
+            ordinary[first][second] += r["count"]
+    return [log(random[group[i]][group[j]] / sum(random[group[i]]) / members[group[j]]) - log(ordinary[i][j] / sum(ordinary[i]))
+            for i in range(size) for j in range(size)]
 
 
 def ratio(run: Column, table: list[float]) -> Column:

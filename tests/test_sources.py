@@ -2,6 +2,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickerscope.functions import ordinal
@@ -32,13 +33,11 @@ def test_universe_normalises_and_numbers(spark):
     assert [r.symbol for r in first] == ["1X-Y", "A&B"]
 
 
-def test_dense_ordinal_bucketed_path_matches(spark, monkeypatch):
+@pytest.mark.parametrize("bucket_rows", [100_000, 300])
+def test_dense_ordinal_numbers_in_key_order(spark, bucket_rows):
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("k"))
-    small = {r.k: r.ordinal for r in ordinal.dense_ordinal(df, "k").collect()}
-    monkeypatch.setattr(ordinal, "SINGLE_TASK_ROWS", 0)
-    big = {r.k: r.ordinal for r in ordinal.dense_ordinal(df, "k", buckets=16).collect()}
-    assert small == big
-    assert sorted(big.values()) == list(range(1, 5001))
+    got = {r.k: r.ordinal for r in ordinal.dense_ordinal(df, "k", bucket_rows=bucket_rows).collect()}
+    assert got == {7 * i + 3: i + 1 for i in range(5000)}
 
 
 def test_latest_version_rules(spark):
@@ -88,20 +87,39 @@ def test_upsert_any_order_and_grouping_equals_scan(spark, sf001):
     assert table.merged_batches().distinct().count() == raw.select("batch_id").distinct().count()
 
 
-def test_upsert_recovers_journalled_merge(spark):
+@pytest.mark.parametrize("stop", ["rows", "batches", "_apply"])
+def test_a_merge_stopped_at_any_step_ends_like_an_undisturbed_one(spark, monkeypatch, stop):
     path = store.fresh_dir(spark, "test_recover")
-    table = bars_src.CurrentBarsTable(spark, path)
     first = spark.createDataFrame([bar("A.NS", D(2024, 1, 2), 10.0, 1, TS(2024, 1, 2))], DAILY_BARS)
-    table.merge(first)
-    # Simulate a stop after the staging copy and journal were written but before they were applied.
-    staging = f"{path}/_staging/manual"
     newer = spark.createDataFrame([bar("A.NS", D(2024, 1, 2), 12.0, 2, TS(2024, 1, 3))], DAILY_BARS)
-    bars_src.latest_versions(table.rows().unionByName(newer)).write.parquet(f"{staging}/rows")
-    newer.select("batch_id").write.parquet(f"{staging}/batches")
-    spark.createDataFrame([(staging,)], "staging string").write.json(table.journal_path)
-    table.recover()
+    bars_src.CurrentBarsTable(spark, path).merge(first)
+
+    class Stopped(Exception):
+        pass
+
+    def stopping(*args, **kw):
+        raise Stopped
+
+    with monkeypatch.context() as m:
+        if stop == "_apply":  # everything is written aside, nothing applied
+            m.setattr(bars_src.CurrentBarsTable, "_apply", stopping)
+        else:
+            write = DataFrameWriter.parquet
+            m.setattr(DataFrameWriter, "parquet", lambda self, to, *a, **k: stopping() if to.endswith(f"/{stop}") and "/merges/" in to else write(self, to, *a, **k))
+        with pytest.raises(Stopped):
+            bars_src.CurrentBarsTable(spark, path).merge(newer)
+    table = bars_src.CurrentBarsTable(spark, path)
+    table.merge(newer)
     assert [r.close for r in table.rows().collect()] == [12.0]
-    assert not store.exists(spark, table.journal_path)
+    assert table.merge(first.unionAll(newer)) is False
+
+
+def test_the_late_part_of_a_batch_is_merged(spark):
+    table = bars_src.CurrentBarsTable(spark, store.fresh_dir(spark, "test_parts"))
+    rows = [bar(t, D(2024, 1, 2), 10.0, 1, TS(2024, 1, 2)) for t in ("A.NS", "B.NS")]
+    table.merge(spark.createDataFrame(rows[:1], DAILY_BARS))
+    table.merge(spark.createDataFrame(rows, DAILY_BARS))
+    assert sorted(r.ticker for r in table.rows().collect()) == ["A.NS", "B.NS"]
 
 
 def test_partitioned_round_trip_keeps_odd_tickers(spark):

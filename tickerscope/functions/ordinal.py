@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Inputs up to this many rows (checked by a count) are numbered in one task.
-SINGLE_TASK_ROWS = 1_000_000
+BUCKET_ROWS = 100_000
 
 
-def dense_ordinal(df: DataFrame, key: str, name: str = "ordinal", buckets: int = 64) -> DataFrame:
-    """Add ``name`` = 1-based position of each row ordered by unique column ``key``."""
-    if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(key)).cast("bigint"))
+def dense_ordinal(df: DataFrame, key: str, name: str = "ordinal", bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Add ``name`` = 1-based position of each row ordered by unique column ``key``, numbering about ``bucket_rows`` rows a task."""
+    buckets = max(2, -(-df.count() // bucket_rows))
     probs = [i / buckets for i in range(1, buckets)]
     row = df.agg(F.percentile_approx(key, probs, 10000).alias("q")).first()
     bounds = sorted(set(row["q"] or []))

@@ -34,7 +34,6 @@ from tickerscope.config import CRORE
 
 BUCKETS = 1024
 FINAL_ROW_LIMIT = 50_000
-MAX_PASSES = 8
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.DecimalType)
 
@@ -128,7 +127,7 @@ def exact_medians(df: DataFrame, cols: Iterable[str], known: Profile | None = No
         lo, hi = known.ranges[c]
         for rank in sorted({(n - 1) // 2, n // 2}) if n else []:
             searches.append({"col": i, "rank": rank, "lo": lo, "hi": hi, "below": 0, "rows": n, "value": None})
-    for _ in range(MAX_PASSES):
+    while True:  # every pass splits each interval that still holds different values
         for sr in searches:
             if sr["value"] is None and sr["lo"] == sr["hi"]:
                 sr["value"] = sr["lo"]

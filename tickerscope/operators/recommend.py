@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tickerscope.config import TREND
 from tickerscope.functions.columns import round9
-from tickerscope.functions.joins import broadcast_if_small
 from tickerscope.operators.scoring import complete_rows
 
 
@@ -36,7 +35,7 @@ def leader_period_rows(panel: DataFrame, winners: DataFrame, leaders: DataFrame)
     """Panel rows of every ticker in periods that a leader won; each carries its period's winner."""
     led = winners.select("period", "best_ticker").join(
         leaders.select(F.col("ticker").alias("best_ticker")), "best_ticker", "left_semi")
-    return panel.join(broadcast_if_small(led), "period")
+    return panel.join(led, "period")
 
 
 def exact_mean(c: str):
@@ -113,7 +112,7 @@ def peer_set(peers: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def peer_rows(panel: DataFrame, peers: DataFrame, metrics: list[str]) -> DataFrame:
     """Complete panel rows of the peers."""
-    return complete_rows(panel.join(broadcast_if_small(peers.select("ticker")), "ticker", "left_semi"), metrics)
+    return complete_rows(panel.join(peers.select("ticker"), "ticker", "left_semi"), metrics)
 
 
 def leader_affinity(rows: DataFrame, similarity: DataFrame) -> DataFrame:

@@ -32,7 +32,6 @@ from tickerscope.config import (
     DIVERSITY_BONUS, METRICS, MINIMIZE, VARIANCE_PENALTY, VOLATILITY_PENALTY, WEIGHT_MAX, WEIGHT_MIN,
 )
 from tickerscope.functions.columns import round9
-from tickerscope.functions.joins import broadcast_if_small
 from tickerscope.functions.udfs import ship_by_value
 from tickerscope.operators import solver as _solver_module
 from tickerscope.operators.solver import solve_weights
@@ -244,7 +243,7 @@ def scored_history(panel: DataFrame, metrics: list[str], coefficients: DataFrame
     fan = expand_history(rows, panel_periods(panel))
     coef = coefficients.select("as_of", "weights", *[f"lo{j}" for j in range(len(metrics))],
                                *[f"hi{j}" for j in range(len(metrics))])
-    j = fan.join(broadcast_if_small(coef), "as_of")
+    j = fan.join(coef, "as_of")
     s = F.lit(0.0)
     for i, m in enumerate(metrics):
         s = s + F.col("weights")[i] * z_column(m, F.col(m), F.col(f"lo{i}"), F.col(f"hi{i}"))
@@ -267,7 +266,7 @@ def expanding_scale(panel: DataFrame, metrics: Iterable[str] = METRICS) -> DataF
     moments, _ = history_moments(panel, present)
     bounds = moments.select("as_of", *[f"lo{j}" for j in range(len(present))], *[f"hi{j}" for j in range(len(present))])
     rows = complete_rows(panel, present).select("ticker", "period", *present)
-    j = expand_history(rows, panel_periods(panel)).join(broadcast_if_small(bounds), "as_of")
+    j = expand_history(rows, panel_periods(panel)).join(bounds, "as_of")
     idx = {m: i for i, m in enumerate(present)}
     cols = [
         (z_column(m, F.col(m), F.col(f"lo{idx[m]}"), F.col(f"hi{idx[m]}")) if m in idx else F.lit(None).cast("double")).alias(f"z_{m}")

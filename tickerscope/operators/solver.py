@@ -29,7 +29,8 @@ def solve_weights(mu: np.ndarray, cov: np.ndarray, lo: float, hi: float) -> tupl
     """Maximiser of ``mu.w - 0.5 w'cov w`` on the bounded simplex, and whether it was solved.
 
     Infeasible bounds (fewer than two metrics, or too many for the bounds) give
-    equal weights and ``False``.
+    equal weights and ``False``; a gap still open after ``MAX_STEPS`` gives the
+    weights so far and ``False``.
     """
     k = len(mu)
     w = np.full(k, 1.0 / k) if k else np.zeros(0)
@@ -60,6 +61,8 @@ def solve_weights(mu: np.ndarray, cov: np.ndarray, lo: float, hi: float) -> tupl
             g = mu - cov @ w
         else:
             g -= step * (cov[:, i] - cov[:, j])
+    else:
+        return w, False
     return w, True
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerscope.functions.columns import finite, ratio
-from tickerscope.functions.joins import broadcast_if_small
 
 
 def _w(key: str = "ticker", order: str = "date"):
@@ -65,7 +64,7 @@ def aligned_returns(stock_returns: DataFrame, market_returns: DataFrame) -> Data
     """
     m = market_returns.where(F.col("returns").isNotNull()).select("date", F.col("returns").alias("market_return"))
     s = stock_returns.where(F.col("returns").isNotNull()).select("ticker", "date", F.col("returns").alias("stock_return"))
-    return s.join(broadcast_if_small(m), "date").select("ticker", "date", "stock_return", "market_return")
+    return s.join(m, "date").select("ticker", "date", "stock_return", "market_return")
 
 
 def market_beta(aligned: DataFrame, tickers: DataFrame | None = None) -> DataFrame:

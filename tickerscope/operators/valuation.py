@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerscope.functions.columns import finite, ratio
-from tickerscope.functions.joins import broadcast_if_small
 
 RATIO_COLUMNS = [
     "market_cap", "enterprise_value", "price_to_book", "price_to_sales", "pe_ratio", "peg_ratio",
@@ -46,7 +45,7 @@ def with_fundamentals(bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
     broadcast after a size check, so the bars are never shuffled for this join.
     """
     f = fundamentals.drop("fetched_at")
-    return bars.join(broadcast_if_small(f), "ticker", "left")
+    return bars.join(f, "ticker", "left")
 
 
 def valuation_ratios(bars: DataFrame, fundamentals: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from tickerscope.config import DEFAULT, Settings
 from tickerscope.functions.columns import ratio
-from tickerscope.functions.joins import broadcast_if_small
 from tickerscope.operators import timeseries as ts
 from tickerscope.operators import valuation
 from tickerscope.plans import ingest
@@ -57,7 +56,7 @@ def enrich(bars: DataFrame, fundamentals: DataFrame, market_returns: DataFrame)
     the join keeps the rows partitioned by ticker for the per-ticker write.
     """
     m = market_returns.select("date", F.col("returns").alias("_m"))
-    j = bars.select(*BAR_VALUE_COLUMNS).join(broadcast_if_small(m), "date", "left")
+    j = bars.select(*BAR_VALUE_COLUMNS).join(m, "date", "left")
     w = Window.partitionBy("ticker").orderBy("date")
     carried = F.last("close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     j = j.withColumn("_carried_close", carried).withColumn(
@@ -105,7 +104,7 @@ def build_enriched(spark: SparkSession, base_dir: str, settings: Settings = DEFA
     # A ticker has landed rows exactly when it has current bars, and the stored
     # current bars are cheaper to read than every delivery.
     keep = enrichment_tickers(universe, current, fundamentals)
-    bars = current.join(broadcast_if_small(keep), "ticker", "left_semi")
+    bars = current.join(keep, "ticker", "left_semi")
     index = index_src.scan_index(read_table(spark, base_dir, "index_bars"), [settings.index_symbol])
     market = ts.index_returns(index).select("date", "returns")
     path = out_dir or store.fresh_dir(spark, "enriched")

@@ -20,7 +20,7 @@ from tickerscope.operators import cleaning
 from tickerscope.operators import timeseries as ts
 from tickerscope.operators.resample import resample_last
 from tickerscope.plans import enrich, ingest
-from tickerscope.plans.stages import stage
+from tickerscope.plans.stages import remember, stage
 from tickerscope.sources import manifest as manifest_src
 from tickerscope.sources import store
 from tickerscope.sources.tables import read_table
@@ -92,6 +92,10 @@ def _daily_key(base_dir: str, settings: Settings) -> tuple:
     return (base_dir, settings.band_min, settings.band_max, settings.index_symbol, settings.universe_size)
 
 
+def _panel_key(base_dir: str, settings: Settings) -> tuple:
+    return _daily_key(base_dir, settings) + (settings.periodicity,)
+
+
 def daily_table(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The daily table for these settings, stored once per session."""
 
@@ -113,7 +117,7 @@ def build_panel(daily: DataFrame, periodicity: str) -> DataFrame:
 
 def panel_table(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     return stage(
-        spark, "panel", _daily_key(base_dir, settings) + (settings.periodicity,),
+        spark, "panel", _panel_key(base_dir, settings),
         lambda: build_panel(daily_table(spark, base_dir, settings), settings.periodicity),
     )
 
@@ -123,51 +127,57 @@ class PanelStore:
 
     Each preparation writes ``runs/<run_id>/daily`` and ``runs/<run_id>/panel``
     and then appends one manifest row per requested ticker. The stored panel is
-    that of the latest recorded run.
+    that of the latest recorded run. Runs with another benchmark index or universe
+    size are kept apart, as the manifest does not tell them from each other.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.manifest = manifest_src.Manifest(spark, f"{self.root}/manifest", history)
+        self.history = history
+
+    def _scope(self, settings: Settings) -> str:
+        return f"{self.root}/{settings.index_symbol.strip('^')}-{settings.universe_size or 'all'}"
 
-    def _run_dir(self, run_id: int) -> str:
-        return f"{self.root}/runs/{run_id}"
+    def manifest(self, settings: Settings) -> manifest_src.Manifest:
+        """The preparations that used these settings' index and universe size, on top of the landed history."""
+        return manifest_src.Manifest(self.spark, f"{self._scope(settings)}/manifest", self.history)
 
     def prepare(self, base_dir: str, settings: Settings) -> DataFrame:
-        """Build the daily table and panel from scratch, store both and record the run."""
+        """Build the daily table and panel of the current inputs, store both and record the run."""
         daily = daily_table(self.spark, base_dir, settings)
         panel = panel_table(self.spark, base_dir, settings)
-        last = self.manifest.rows().agg(F.max("run_id")).first()[0]
-        run_dir = self._run_dir(int(last or 0) + 1)
+        manifest = self.manifest(settings)
+        last = manifest.rows().agg(F.max("run_id")).first()[0]
+        run_dir = f"{self._scope(settings)}/runs/{int(last or 0) + 1}"
         daily.write.mode("overwrite").parquet(f"{run_dir}/daily")
         panel.write.mode("overwrite").parquet(f"{run_dir}/panel")
         bars = read_table(self.spark, base_dir, "daily_bars")
-        self.manifest.record(bars.select("ticker").distinct(), bars, settings)
+        manifest.record(bars.select("ticker").distinct(), bars, settings)
         return self.spark.read.schema(panel.schema).parquet(f"{run_dir}/panel")
 
-    def stored_panel(self) -> DataFrame | None:
-        """The panel of this store's latest run, or None if it cannot be read."""
-        own = manifest_src.Manifest(self.spark, self.manifest.path).rows()
+    def stored(self, settings: Settings) -> tuple[DataFrame, DataFrame] | None:
+        """The daily table and panel of the latest run, or None if they cannot be read."""
+        own = manifest_src.Manifest(self.spark, self.manifest(settings).path).rows()
         last = own.agg(F.max("run_id")).first()[0]
-        if last is None:
-            return None
-        path = f"{self._run_dir(int(last))}/panel"
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:
+        run_dir = f"{self._scope(settings)}/runs/{last}"
+        if last is None or not all(store.exists(self.spark, f"{run_dir}/{t}/_SUCCESS") for t in ("daily", "panel")):
             return None
+        return self.spark.read.parquet(f"{run_dir}/daily"), self.spark.read.parquet(f"{run_dir}/panel")
 
     def refresh(self, base_dir: str, settings: Settings) -> DataFrame:
         """The stored panel when no ticker is stale, else a full rebuild.
 
-        Medians span every ticker, so one stale ticker means rebuilding all.
+        Medians span every ticker, so one stale ticker means rebuilding all. Later
+        jobs of the session read the stored tables that are reused here.
         """
-        stale = manifest_src.stale_tickers(read_table(self.spark, base_dir, "daily_bars"), self.manifest.rows(), settings)
-        if stale.isEmpty():
-            stored = self.stored_panel()
+        bars = read_table(self.spark, base_dir, "daily_bars")
+        if manifest_src.stale_tickers(bars, self.manifest(settings).rows(), settings).isEmpty():
+            stored = self.stored(settings)
             if stored is not None:
-                return stored
+                remember(self.spark, "daily", _daily_key(base_dir, settings), stored[0])
+                remember(self.spark, "panel", _panel_key(base_dir, settings), stored[1])
+                return stored[1]
         return self.prepare(base_dir, settings)
 
 

@@ -5,7 +5,8 @@ the panel, the winners) are written once under the session's shared workspace
 and read back. Writing cuts the lineage -- a lost executor recomputes from the
 stored files, not from the raw deliveries -- and within one session a later job
 with the same inputs and settings reuses the stored table instead of
-recomputing it. Call :func:`forget_stages` after the inputs change.
+recomputing it. The version of the input files is part of what must be the same,
+so new deliveries are never answered from older tables.
 """
 
 from __future__ import annotations
@@ -28,19 +29,28 @@ def register_cache(cache: dict) -> dict:
 
 
 def stage(spark: SparkSession, name: str, key: tuple, build: Callable[[], DataFrame], stored: bool = False) -> DataFrame:
-    """The stored result of ``build()`` for this session, stage name and key.
+    """The stored result of ``build()`` for this session, stage name and key, whose first part is the input folder.
 
     With ``stored`` the builder writes its own output and returns a DataFrame
     over it; otherwise the result is written here.
     """
-    k = (spark.sparkContext.applicationId, name, key)
+    k = _full_key(spark, name, key)
     if k not in _STAGES:
         df = build()
         _STAGES[k] = df if stored else store.materialize(df, store.fresh_dir(spark, name))
     return _STAGES[k]
 
 
+def _full_key(spark: SparkSession, name: str, key: tuple) -> tuple:
+    return (spark.sparkContext.applicationId, name, key, store.version(spark, key[0]))
+
+
+def remember(spark: SparkSession, name: str, key: tuple, df: DataFrame) -> None:
+    """Have later calls of :func:`stage` use ``df``, a stored table made from the current inputs."""
+    _STAGES[_full_key(spark, name, key)] = df
+
+
 def forget_stages() -> None:
-    """Forget every stored stage and registered cache of this process (after the inputs change)."""
+    """Forget every stored stage and registered cache of this process."""
     for cache in _CACHES:
         cache.clear()

@@ -27,6 +27,7 @@ from tickerscope.sources.tables import DAILY_BARS
 
 BAR_COLUMNS = [f.name for f in DAILY_BARS.fields]
 VALUE_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume", "earnings", "revenue", "avg_earnings_growth"]
+_BATCHES = "batch_id bigint, rows bigint, content string"
 DOUBLE_COLUMNS = [f.name for f in DAILY_BARS.fields if f.dataType.typeName() == "double"]
 
 
@@ -70,7 +71,7 @@ def validate_bars(raw: DataFrame) -> DataFrame:
     one day -- then per ticker over those day summaries.
     """
     content = F.struct(*VALUE_COLUMNS)
-    late = F.unix_seconds(F.col("loaded_at")) > (F.unix_date(F.col("date")) + 3) * 86400
+    late = F.unix_micros(F.col("loaded_at")) > (F.unix_date(F.col("date")) + 3).cast("long") * 86_400_000_000
     close_now = F.max(F.struct("loaded_at", "batch_id", "close"))
     days = raw.groupBy("ticker", "date").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -81,8 +82,8 @@ def validate_bars(raw: DataFrame) -> DataFrame:
         close_now.alias("now"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    c = F.col("now.close")
-    bad = c.isNull() | F.isnan(c) | (c <= 0)
+    c = finite(F.col("now.close"))
+    bad = c.isNull() | (c <= 0)
     return days.groupBy("ticker").agg(
         F.sum("rows").cast("bigint").alias("raw_rows"),
         (F.sum("rows") - F.sum("distinct_rows")).cast("bigint").alias("repeated_rows"),
@@ -143,15 +144,16 @@ class CurrentBarsTable:
     """A current-bars table kept up to date by merging deliveries.
 
     Layout under ``path``: ``rows/`` (one row per (ticker, date), partitioned by
-    ticker), ``merged_batches/`` (the batch_ids merged so far), and while a merge
-    is being applied, ``_journal/`` naming a complete staging copy of the new rows.
+    ticker), ``merged_batches/`` (what was merged of each batch: its row count and a
+    content hash) and, while a merge is applied, ``merges/<name>/`` with a complete copy
+    of the new rows.
 
     Merging keeps the version with the latest (loaded_at, batch_id); that rule is
     associative, commutative and idempotent, so deliveries may be merged in any
     order or grouping and merging one again changes nothing. A merge first writes
-    the merged rows of the touched tickers to staging, then records a journal,
-    then replaces those tickers' partitions. After a stop, :meth:`recover`
-    replays a journalled merge from its staging copy, so no delivery is lost.
+    the merged rows of the touched tickers aside, with the list of batches last, then
+    replaces those tickers' partitions. A merge that stopped before its list was complete
+    counts for nothing; one that stopped later is finished by :meth:`recover`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -159,7 +161,7 @@ class CurrentBarsTable:
         self.path = path.rstrip("/")
         self.rows_path = f"{self.path}/rows"
         self.batches_path = f"{self.path}/merged_batches"
-        self.journal_path = f"{self.path}/_journal"
+        self.merges_path = f"{self.path}/merges"
 
     def rows(self) -> DataFrame:
         if not store.exists(self.spark, self.rows_path):
@@ -167,49 +169,48 @@ class CurrentBarsTable:
         return read_by_ticker(self.spark, self.rows_path, DAILY_BARS)
 
     def merged_batches(self) -> DataFrame:
+        """(batch_id, rows, content) of everything merged so far; a batch that landed in parts has several rows."""
         if not store.exists(self.spark, self.batches_path):
-            return self.spark.createDataFrame([], "batch_id bigint")
-        return self.spark.read.schema("batch_id bigint").parquet(self.batches_path)
+            return self.spark.createDataFrame([], _BATCHES)
+        return self.spark.read.schema(_BATCHES).parquet(self.batches_path)
 
     def recover(self) -> None:
-        """Finish a merge that stopped after its staging copy was complete."""
-        if not store.exists(self.spark, self.journal_path):
-            return
-        staging = self.spark.read.json(self.journal_path).first()["staging"]
-        if store.exists(self.spark, f"{staging}/batches/_SUCCESS"):
-            self._apply(staging)
-        store.remove_own(self.spark, self.journal_path)
-        store.remove_own(self.spark, staging)
-
-    def _apply(self, staging: str) -> None:
-        staged = self.spark.read.schema(DAILY_BARS).parquet(f"{staging}/rows")
+        """Finish merges that stopped after their copy was complete."""
+        for name in store.children(self.spark, self.merges_path):
+            merge = f"{self.merges_path}/{name}"
+            if store.exists(self.spark, f"{merge}/batches/_SUCCESS") and not store.exists(self.spark, f"{merge}/done/_SUCCESS"):
+                self._apply(merge)
+
+    def _apply(self, merge: str) -> None:
+        staged = self.spark.read.schema(DAILY_BARS).parquet(f"{merge}/rows")
         write_by_ticker(staged, self.rows_path, replace_tickers=True)
-        self.spark.read.parquet(f"{staging}/batches").write.mode("append").parquet(self.batches_path)
+        batches = self.spark.read.schema(_BATCHES).parquet(f"{merge}/batches")
+        batches.write.mode("append").parquet(self.batches_path)
+        batches.limit(0).write.mode("overwrite").parquet(f"{merge}/done")
 
     def merge(self, deliveries: DataFrame, skip_merged: bool = True) -> bool:
         """Merge delivered bar rows; returns False when nothing was pending.
 
-        With ``skip_merged`` rows of batch_ids already merged are skipped, which
-        makes reruns over the full delivery log cheap.
+        With ``skip_merged`` batches that were merged with just these rows are skipped,
+        which makes reruns over the full delivery log cheap. A batch of which more rows
+        have landed since is merged again.
         """
         self.recover()
         pending = deliveries.select(*BAR_COLUMNS)
+        content = F.sum(F.xxhash64(*BAR_COLUMNS).cast("decimal(38,0)")).cast("string")
+        batches = pending.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), content.alias("content"))
         if skip_merged:
-            pending = pending.join(self.merged_batches().distinct(), "batch_id", "left_anti")
-        staging = f"{self.path}/_staging/merge-{uuid.uuid4().hex[:12]}"
-        fresh = store.materialize(latest_versions(pending), f"{staging}/fresh")
+            batches = batches.join(self.merged_batches(), ["batch_id", "rows", "content"], "left_anti")
+            pending = pending.join(batches, "batch_id", "left_semi")
+        merge = f"{self.merges_path}/{uuid.uuid4().hex[:12]}"
+        fresh = store.materialize(latest_versions(pending), f"{merge}/fresh")
         if fresh.isEmpty():
-            store.remove_own(self.spark, staging)
+            store.remove_own(self.spark, merge)
             return False
         touched = fresh.select("ticker").distinct()
         existing = self.rows().join(touched, "ticker", "left_semi")
-        merged = latest_versions(existing.unionByName(fresh))
-        merged.write.mode("overwrite").parquet(f"{staging}/rows")
-        pending.select("batch_id").distinct().write.mode("overwrite").parquet(f"{staging}/batches")
-        self.spark.createDataFrame([(staging,)], "staging string").coalesce(1).write.mode("overwrite").json(
-            self.journal_path
-        )
-        self._apply(staging)
-        store.remove_own(self.spark, self.journal_path)
-        store.remove_own(self.spark, staging)
+        latest_versions(existing.unionByName(fresh)).write.parquet(f"{merge}/rows")
+        batches.write.parquet(f"{merge}/batches")
+        self._apply(merge)
+        store.remove_own(self.spark, merge)
         return True

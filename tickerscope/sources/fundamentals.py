@@ -85,14 +85,17 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
 def parse_payload(snapshots: DataFrame) -> DataFrame:
     """Typed attribute columns from raw JSON payloads; bad values become NULL.
 
-    Three projections, each reading the previous one's columns: trimmed text,
+    Three projections, each reading the previous one's columns: text (trimmed for numbers),
     then the strict number rule, then the finiteness and whole-number checks.
     Evaluating each step once per field keeps the generated code small; one
     nested expression per field would repeat the regex and the cast several
     times over.
     """
-    parsed = snapshots.withColumn("p", F.from_json("payload", _PAYLOAD, {"mode": "PERMISSIVE"}))
-    text = parsed.select("ticker", "fetched_at", *[F.trim(F.col(f"p.{key}")).alias(name) for name, key, _ in FIELDS])
+    # Alone, an object would be accepted whatever follows it; as the only element of a list it is not.
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(_PAYLOAD), {"mode": "PERMISSIVE"})
+    parsed = snapshots.withColumn("p", listed).withColumn("p", F.when(F.size("p") == 1, F.get("p", F.lit(0))))
+    text = parsed.select("ticker", "fetched_at", *[
+        (F.col(f"p.{key}") if kind == "text" else F.trim(F.col(f"p.{key}"))).alias(name) for name, key, kind in FIELDS])
     numbers = text.select("ticker", "fetched_at", *[
         (number_text(F.col(name)) if kind != "text" else F.col(name)).alias(name) for name, _, kind in FIELDS
     ])

@@ -7,6 +7,7 @@ a written table both cuts a long lineage and survives lost executors.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names directly under ``path`` in ascending order; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files in ``path`` and the folders in it.
+
+    It changes whenever a table there is replaced or gets another file.
+    """
+    fs, _ = _fs_path(spark, path)
+    glob = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = [(str(f.getPath().getName()), f.getLen(), f.getModificationTime())
+             for level in ("*", "*/*") for f in fs.globStatus(glob(f"{path}/{level}"))]
+    return hashlib.sha1(repr(found).encode()).hexdigest()[:16]
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

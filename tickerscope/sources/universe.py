@@ -12,12 +12,12 @@ from tickerscope.functions.ordinal import dense_ordinal
 def load_universe(symbols: DataFrame) -> DataFrame:
     """Normalised distinct symbols with their source position and exchange ticker.
 
-    Symbols are trimmed and upper-cased, empty ones dropped; a repeated symbol
+    Symbols are freed of surrounding white space and upper-cased, empty ones dropped; a repeated symbol
     keeps its smallest line number. ``ordinal`` numbers the distinct symbols
     1..n in source order.
     """
     clean = (
-        symbols.select("line_no", F.upper(F.trim(F.col("symbol"))).alias("symbol"))
+        symbols.select("line_no", F.upper(F.regexp_replace("symbol", r"^\s+|\s+$", "")).alias("symbol"))
         .where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
         .groupBy("symbol").agg(F.min("line_no").alias("line_no"))
     )

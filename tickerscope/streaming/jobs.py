@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import _parse_datatype_string
 
@@ -81,32 +83,31 @@ class StreamingBars:
 class LatestSnapshots:
     """Each ticker's latest raw snapshot, kept from a snapshot stream.
 
-    The table holds one row per ticker (bounded by the universe) and is rewritten
-    as a new version per micro-batch; a small pointer names the current version,
-    so a stop mid-write leaves the previous version in place.
+    The table holds one row per ticker (bounded by the universe) and is written as a
+    new version per micro-batch. The latest version that was written to its end is the
+    current one, so a stop at any point leaves a complete table.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
         self.dir = table_dir.rstrip("/")
-        self.pointer = f"{self.dir}/_current"
+        self.versions = f"{self.dir}/versions"
 
-    def _current(self) -> str | None:
-        if not store.exists(self.spark, self.pointer):
-            return None
-        return self.spark.read.json(self.pointer).first()["version"]
+    def _complete(self) -> list[str]:
+        """Names of the complete versions, oldest first."""
+        return [n for n in store.children(self.spark, self.versions) if store.exists(self.spark, f"{self.versions}/{n}/_SUCCESS")]
 
     def rows(self) -> DataFrame:
-        cur = self._current()
-        if cur is None:
+        names = self._complete()
+        if not names:
             return self.spark.createDataFrame([], INFO_SNAPSHOTS)
-        return self.spark.read.schema(INFO_SNAPSHOTS).parquet(cur)
+        return self.spark.read.schema(INFO_SNAPSHOTS).parquet(f"{self.versions}/{names[-1]}")
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
+        names = self._complete()
         merged = fund_src.latest_snapshots(self.rows().unionByName(batch.select(*INFO_SNAPSHOTS.fieldNames())))
-        version = f"{self.dir}/versions/{epoch_id}"
-        merged.write.mode("overwrite").parquet(version)
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(self.pointer)
+        number = int(names[-1].split("-")[0]) + 1 if names else 0
+        merged.write.parquet(f"{self.versions}/{number:012d}-{uuid.uuid4().hex[:8]}")
 
     def run(self, stream: DataFrame) -> None:
         _run(stream, self.apply, f"{self.dir}/_checkpoint")

@@ -252,13 +252,38 @@ def scored_history(panel: DataFrame, metrics: list[str], coefficients: DataFrame
 
 def best_rows(scored: DataFrame, key: str = "as_of") -> DataFrame:
     """Highest-scoring row per key: ties by s rounded to 9 places, then earlier period, then ticker."""
-    best = scored.groupBy(key).agg(F.min(F.struct((-round9(F.col("s"))).alias("k"), "period", "ticker", "s")).alias("b"))
+    rounded = round9(F.col("s"))
+    # The highest score of each period, one row per period, picks the few tied rows without sorting all others.
+    top = scored.groupBy(key).agg(F.max(rounded).alias("_top"))
+    tied = scored.join(F.broadcast(top), key).where(rounded == F.col("_top"))
+    best = tied.groupBy(key).agg(F.min(F.struct("period", "ticker", "s")).alias("b"))
     return best.select(
         F.col(key).alias("period"), F.col("b.ticker").alias("best_ticker"),
         F.col("b.s").alias("total_score"), F.col("b.period").alias("winner_period"),
     )
 
 
+def winner_transitions(scored: DataFrame) -> DataFrame:
+    """Per period of ``scored`` (as_of, ticker, period, s): the winner, the one before, and the best other ticker.
+
+    Ties go as in :func:`best_rows`. The first period has no previous winner, and a
+    history with one ticker no runner-up.
+    """
+    order = [F.desc("_k"), "period", "ticker"]
+    rows = scored.select("as_of", "ticker", "period", "s", round9(F.col("s")).alias("_k"))
+    own = F.row_number().over(Window.partitionBy("as_of", "ticker").orderBy(*order))
+    rows = rows.withColumn("_own", own).where("_own = 1")
+    rows = rows.withColumn("_place", F.row_number().over(Window.partitionBy("as_of").orderBy(*order))).where("_place <= 2")
+    of = lambda place, column: F.max(F.when(F.col("_place") == place, F.col(column)))
+    pairs = rows.groupBy("as_of").agg(of(1, "ticker").alias("best_ticker"), of(1, "s").alias("total_score"),
+                                      of(2, "ticker").alias("runner_up"), of(2, "s").alias("runner_up_score"))
+    previous = F.lag("best_ticker").over(Window.orderBy("as_of"))  # one row per calendar period
+    return pairs.withColumn("previous_ticker", previous).select(
+        F.col("as_of").alias("period"), "best_ticker", "total_score", "previous_ticker",
+        (F.col("best_ticker") != F.col("previous_ticker")).alias("changed"), "runner_up", "runner_up_score",
+        (F.col("total_score") - F.col("runner_up_score")).alias("margin"))
+
+
 def expanding_scale(panel: DataFrame, metrics: Iterable[str] = METRICS) -> DataFrame:
     """Every row of every H(t), scaled with H(t)'s own minima and maxima."""
     metrics = list(metrics)

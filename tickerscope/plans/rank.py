@@ -60,6 +60,12 @@ def winners(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
 # Jobs
 
 
+def winner_transitions(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per period, whether the winner changed, from which ticker, and its margin to the runner-up."""
+    coef, metrics = period_solution(spark, base_dir, settings)
+    return scoring.winner_transitions(scoring.scored_history(panel_table(spark, base_dir, settings), metrics, coef))
+
+
 def minmax_scale(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Score metrics of all complete panel rows scaled to [0, 1]."""
     return scoring.minmax_scale(panel_table(spark, base_dir, settings))

@@ -76,7 +76,7 @@ def repeats_removed(spark: SparkSession, tables: str) -> DataFrame:
 def token_checksums(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as token files, read them back, and return each document's place, size and checksum."""
     path = store.fresh_dir(spark, "tokens")
-    tokens.write_tokens(_table(spark, tables, "documents"), default_tokenizer(), END_OF_DOCUMENT, path)
+    tokens.write_tokens(_table(spark, tables, "documents"), default_tokenizer(), END_OF_DOCUMENT, path, cached_pieces=1_200_000)
     return tokens.read_checksums(spark, path)
 
 

@@ -51,7 +51,7 @@ class Encoder:
     those texts are encoded whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached: int = CACHED_PIECES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -59,6 +59,7 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for t, i in vocabulary.items() if t.startswith(OPENINGS)]] = True
+        self.cached = cached
         self.index = Numbered()
         self.ids = np.zeros(0, np.uint32)
         self.start = np.zeros(0, np.int64)
@@ -69,7 +70,8 @@ class Encoder:
 
     def _forget(self) -> None:
         """Keep only the most used half of the pieces; most others will never come again."""
-        keep = np.sort(np.argsort(-self.used, kind="stable")[:CACHED_PIECES // 2])
+        self.used = np.pad(self.used, (0, len(self.index) - len(self.used)))
+        keep = np.sort(np.argsort(-self.used, kind="stable")[:self.cached // 2])
         pieces = list(self.index)
         self.index = Numbered()
         self.index.update((pieces[k], i) for i, k in enumerate(keep.tolist()))
@@ -107,7 +109,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, ids of each text)."""
-        if len(self.index) > CACHED_PIECES:
+        if len(self.index) > self.cached:
             self._forget()
         pieces: list[str] = []
         counts = np.zeros(len(texts), np.int64)
@@ -120,7 +122,8 @@ class Encoder:
         if self.index.new:
             self._learn([p[1:] if p[:1] == "\0" else "\n" + p[1:] if p[:1] == "\1" else " " + p for p in self.index.new])
             self.index.new.clear()
-        self.used = np.bincount(at, minlength=len(self.index)) + np.pad(self.used, (0, len(self.index) - len(self.used)))
+        if len(self.index) > self.cached // 2:  # until then nothing will be forgotten
+            self.used = np.bincount(at, minlength=len(self.index)) + np.pad(self.used, (0, len(self.index) - len(self.used)))
         size = self.size[at]
         ends = np.cumsum(size)
         ids = self.ids[np.repeat(self.start[at] - ends + size, size) + np.arange(int(size.sum()))]
@@ -137,23 +140,26 @@ class Encoder:
         return np.concatenate(each), np.array([len(x) for x in each], np.int64)
 
 
-def worker_encoder(path: str) -> Encoder:
+def worker_encoder(path: str, cached: int) -> Encoder:
     """The encoder of this Python worker, kept for its later tasks."""
     kept = sys.modules.setdefault("kept_encoders", types.ModuleType("kept_encoders")).__dict__
-    if path not in kept:
-        kept[path] = Encoder(path)
-    return kept[path]
+    if (path, cached) not in kept:
+        kept[path, cached] = Encoder(path, cached)
+    return kept[path, cached]
 
 
-def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str, parts: int | None = None) -> None:
+def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str, parts: int | None = None,
+                 cached_pieces: int = CACHED_PIECES) -> None:
     """Encode every text, append ``end_id`` to each, and write token files to the new folder ``path``.
 
     ``documents`` needs doc_id and text; other columns are ignored. ``tokenizer`` is a
     byte-level BPE file of the tokenizers library that every executor can read. A null or
     empty text is ``end_id`` alone. Rows with equal doc_id are all kept, in any order.
+    Each Python worker remembers the ids of up to ``cached_pieces`` pieces of text, at about
+    200 bytes each; more of them save time where the vocabulary is large.
     """
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, first = worker_encoder(tokenizer, cached_pieces), TaskContext.get().partitionId(), 0
         for batch in batches:
             docs, texts = batch["doc_id"].to_numpy(), batch["text"]
             step = 1 + len(texts) * FRAME_BYTES // max(1, texts.nbytes)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerscope.llm import decontaminate, mixing, quality, repeats, secrets, similar, tokens, toxicity, vector_search
+from tickerscope.llm import decontaminate, mixing, pseudonyms, quality, repeats, secrets, similar, tokens, toxicity, vector_search
 from tickerscope.sources import store
 
 END_OF_DOCUMENT = 2
@@ -73,6 +73,11 @@ def repeats_removed(spark: SparkSession, tables: str) -> DataFrame:
         _cut_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
+def card_pseudonyms(spark: SparkSession, tables: str, key: str = "demonstration") -> DataFrame:
+    """Each document's text with card numbers replaced; give a secret ``key`` of your own for real data."""
+    return pseudonyms.replace_cards(_table(spark, tables, "documents").select("doc_id", "text"), key)
+
+
 def token_checksums(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as token files, read them back, and return each document's place, size and checksum."""
     path = store.fresh_dir(spark, "tokens")

@@ -73,9 +73,9 @@ def repeats_removed(spark: SparkSession, tables: str) -> DataFrame:
         _cut_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def card_pseudonyms(spark: SparkSession, tables: str, key: str = "demonstration") -> DataFrame:
-    """Each document's text with card numbers replaced; give a secret ``key`` of your own for real data."""
-    return pseudonyms.replace_cards(_table(spark, tables, "documents").select("doc_id", "text"), key)
+def personal_pseudonyms(spark: SparkSession, tables: str, key: str = "demonstration") -> DataFrame:
+    """Each document's text with pseudonyms for personal data; give a secret ``key`` of your own for real data."""
+    return pseudonyms.replace_personal(_table(spark, tables, "documents").select("doc_id", "text"), key)
 
 
 def token_checksums(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tickerscope.sources import bars as bars_src
+from tickerscope.operators.valuation import band_changes, valuation_ratios
 from tickerscope.sources import fundamentals as fund_src
 from tickerscope.sources.tables import INFO_SNAPSHOTS
 from tickerscope.streaming import jobs
@@ -58,3 +59,27 @@ def test_stream_fundamentals_keeps_newest(spark):
     got = {r.ticker: r for r in jobs.stream_latest_fundamentals(spark, landing, table).collect()}
     assert got["A.NS"].trailing_eps == 2.0 and got["B.NS"].book_value == 3.0
     assert list(got["A.NS"].asDict()) == fund_src.SCHEMA.fieldNames()
+
+
+def test_band_changes_alternate_and_skip_unknown_days(spark):
+    caps = [499.0, 500.0, None, 1000.0, -1.0, 1000.1, 700.0]
+    rows = [("A.NS", dt.date(2024, 1, i + 1), c and c * 1e7) for i, c in enumerate(caps)]
+    rows += [("B.NS", dt.date(2024, 1, 1), 6e9), ("C.NS", dt.date(2024, 1, 1), 2e10), ("C.NS", dt.date(2024, 1, 2), None)]
+    got = band_changes(spark.createDataFrame(rows, "ticker string, date date, market_cap double"), 500, 1000)
+    assert [(r.ticker, r.date.day, r.event) for r in got.orderBy("ticker", "date").collect()] == [
+        ("A.NS", 2, "entered"), ("A.NS", 6, "left"), ("A.NS", 7, "entered"), ("B.NS", 1, "entered")]
+
+
+def test_band_change_stream_follows_late_bars_and_newer_snapshots(spark, sf001):
+    landing, table = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="band-")
+    bars, snapshots = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("daily_bars", "info_snapshots"))
+    late = F.pmod(F.xxhash64("date"), F.lit(3)) == 0
+    newest = snapshots.groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at"))
+    for first in (True, False):
+        bars.where(~late if first else late).coalesce(1).write.mode("append").parquet(f"{landing}/daily_bars.parquet")
+        snapshots.join(newest, ["ticker", "fetched_at"], "left_anti" if first else "left_semi").select(*snapshots.columns).coalesce(1).write.mode(
+            "append").parquet(f"{landing}/info_snapshots.parquet")
+        got = jobs.stream_band_changes(spark, landing, table)
+    current = valuation_ratios(bars_src.scan_bars(bars), fund_src.parse_fundamentals(snapshots))
+    want = band_changes(current, 500, 1000)
+    assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerscope.config import CRORE
 from tickerscope.functions.columns import finite, ratio
 
 RATIO_COLUMNS = [
@@ -55,6 +56,20 @@ def valuation_ratios(bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
     )
 
 
+def band_changes(valued: DataFrame, band_min: float, band_max: float) -> DataFrame:
+    """Days on which a ticker's market cap enters or leaves an inclusive band, in crore.
+
+    ``valued`` has ticker, date and market_cap. Days without a positive market cap are
+    skipped, and a ticker starts outside the band.
+    """
+    crore = F.col("market_cap") / CRORE
+    known = valued.where(F.col("market_cap") > 0).select("ticker", "date", crore.alias("market_cap_crore"))
+    inside = known.withColumn("_in", F.col("market_cap_crore").between(band_min, band_max))
+    before = F.lag("_in", 1, False).over(Window.partitionBy("ticker").orderBy("date"))
+    return inside.withColumn("_was_in", before).where("_in != _was_in").select(
+        "ticker", "date", F.when(F.col("_in"), "entered").otherwise("left").alias("event"), "market_cap_crore")
+
+
 def rejected_tickers(universe: DataFrame, bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """Universe tickers that enrichment skips, with the first reason that applies.
 

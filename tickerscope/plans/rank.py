@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tickerscope.config import DEFAULT, Settings
 from tickerscope.functions.columns import period_label
-from tickerscope.operators import scoring
+from tickerscope.operators import scoring, sectors
 from tickerscope.plans.prepare import _daily_key, panel_table
 from tickerscope.plans.stages import stage
+from tickerscope.sources.tables import read_table
 
 
 def _weights_key(fixed: Mapping[str, float] | None) -> tuple:
@@ -66,6 +67,11 @@ def winner_transitions(spark: SparkSession, base_dir: str, settings: Settings =
     return scoring.winner_transitions(scoring.scored_history(panel_table(spark, base_dir, settings), metrics, coef))
 
 
+def sector_relative_screen(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Score and rank of each panel row among the stocks of its own sector in the same period."""
+    return sectors.rank_in_sector(panel_table(spark, base_dir, settings), read_table(spark, base_dir, "sector_history"))
+
+
 def minmax_scale(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Score metrics of all complete panel rows scaled to [0, 1]."""
     return scoring.minmax_scale(panel_table(spark, base_dir, settings))

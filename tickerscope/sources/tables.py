@@ -31,6 +31,7 @@ PREP_MANIFEST = _schema(
     ("run_id", _L), ("ticker", _S), ("source_mtime", _TS), ("periodicity", _S),
     ("band_min", _D), ("band_max", _D), ("prepared_at", _TS),
 )
+SECTOR_HISTORY = _schema(("ticker", _S), ("effective_from", _DT), ("sector", _S), ("recorded_at", _TS))
 
 SCHEMAS = {
     "symbols": SYMBOLS,
@@ -38,6 +39,7 @@ SCHEMAS = {
     "index_bars": INDEX_BARS,
     "info_snapshots": INFO_SNAPSHOTS,
     "prep_manifest": PREP_MANIFEST,
+    "sector_history": SECTOR_HISTORY,
 }
 # Columns that identify a row and may never be null.
 KEYS = {
@@ -46,6 +48,7 @@ KEYS = {
     "index_bars": ("index_symbol", "date"),
     "info_snapshots": ("ticker", "fetched_at", "payload"),
     "prep_manifest": ("run_id", "ticker"),
+    "sector_history": ("ticker", "effective_from", "recorded_at"),
 }
 
 

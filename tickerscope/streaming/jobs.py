@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import _parse_datatype_string
 
+from tickerscope.config import DEFAULT, Settings
 from tickerscope.operators import timeseries as ts
+from tickerscope.operators import valuation
 from tickerscope.operators.resample import resample_last
 from tickerscope.sources import bars as bars_src
 from tickerscope.sources import fundamentals as fund_src
@@ -150,3 +152,15 @@ def stream_latest_fundamentals(spark: SparkSession, base_dir: str, table_dir: st
     job.run(landed_stream(spark, base_dir, "info_snapshots", INFO_SNAPSHOTS, files_per_batch))
     return fund_src.parse_payload(job.rows())
 
+
+def stream_band_changes(spark: SparkSession, base_dir: str, table_dir: str | None = None,
+                        files_per_batch: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """The days on which a stock enters or leaves the market-cap band, kept right as bars and snapshots arrive.
+
+    The events follow from the two streamed tables, so a restated bar or a newer snapshot
+    corrects or withdraws them, and a restart neither loses nor doubles any.
+    """
+    root = table_dir or store.fresh_dir(spark, "stream_band")
+    bars = stream_upsert_bars(spark, base_dir, f"{root}/current", files_per_batch)
+    fundamentals = stream_latest_fundamentals(spark, base_dir, f"{root}/snapshots", files_per_batch)
+    return valuation.band_changes(valuation.valuation_ratios(bars, fundamentals), settings.band_min, settings.band_max)

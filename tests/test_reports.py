@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from tickerscope.operators.scoring import best_rows, winner_transitions
-from tickerscope.plans import rank, recommend
+from tickerscope.plans import rank, recommend, screening
+from tickerscope.sources import store
 
 D = [dt.date(2024, m, 1) for m in range(1, 4)]
 
@@ -37,3 +38,13 @@ def test_transitions_name_the_winners(spark, sf01):
     got = rank.winner_transitions(spark, sf01).collect()
     assert {r["period"]: r["best_ticker"] for r in got} == history
     assert all(r["margin"] is None or r["margin"] > -1e-9 for r in got)
+
+
+def test_screening_run_stores_what_it_sums_up(spark, sf01):
+    out = store.fresh_dir(spark, "test-screening")
+    summary = screening.screening_run(spark, sf01, out_dir=out).first()
+    winners = spark.read.parquet(f"{out}/winners")
+    assert summary["periods_ranked"] == winners.count() == rank.rank_history(spark, sf01).count()
+    assert summary["recommended"] == recommend.recommended_ticker_list(spark, sf01).first()["tickers"]
+    version, = store.children(spark, f"{out}/enriched")
+    assert store.children(spark, f"{out}/enriched/{version}") == ["rejected", "rows"]

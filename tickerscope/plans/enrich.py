@@ -8,6 +8,8 @@ covariance over the paired rows, so no per-ticker aggregate is joined back.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,17 +19,20 @@ from tickerscope.functions.columns import ratio
 from tickerscope.operators import timeseries as ts
 from tickerscope.operators import valuation
 from tickerscope.plans import ingest
-from tickerscope.plans.stages import stage
+from tickerscope.plans.stages import remember, stage
 from tickerscope.sources import bars as bars_src
 from tickerscope.sources import index as index_src
 from tickerscope.sources.fundamentals import ATTRIBUTES
 from tickerscope.sources.fundamentals import SCHEMA as FUNDAMENTALS_SCHEMA
 from tickerscope.sources import store
-from tickerscope.sources.tables import DAILY_BARS, read_table
+from tickerscope.sources.tables import DAILY_BARS, check_keys, read_table
 
 BAR_VALUE_COLUMNS = [c for c in bars_src.BAR_COLUMNS if c not in ("batch_id", "loaded_at")]
 ENRICHED_COLUMNS = BAR_VALUE_COLUMNS + valuation.RATIO_COLUMNS + ["change_52w", "market_beta"] + ATTRIBUTES
 
+# Rows of the ticker groups that enrichment publishes together.
+GROUP_ROWS = 500_000_000
+
 
 def enriched_schema() -> T.StructType:
     types = {f.name: f.dataType for f in DAILY_BARS.fields}
@@ -37,15 +42,6 @@ def enriched_schema() -> T.StructType:
     return T.StructType([T.StructField(c, types[c], True) for c in ENRICHED_COLUMNS])
 
 
-def enrichment_tickers(universe: DataFrame, bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """Universe tickers that are not rejected (rejected ones are reported, not fatal).
-
-    ``bars`` are landed deliveries or current bars: only which tickers have rows matters.
-    """
-    rejected = valuation.rejected_tickers(universe, bars, fundamentals)
-    return universe.select("ticker").join(rejected, "ticker", "left_anti")
-
-
 def enrich(bars: DataFrame, fundamentals: DataFrame, market_returns: DataFrame) -> DataFrame:
     """Enriched rows of current ``bars``.
 
@@ -80,41 +76,54 @@ def enrich(bars: DataFrame, fundamentals: DataFrame, market_returns: DataFrame)
     )
 
 
-def write_enriched(df: DataFrame, path: str, resume: bool = False) -> None:
-    """Write enriched rows partitioned by ticker.
+def write_enriched(bars: DataFrame, fundamentals: DataFrame, market_returns: DataFrame, path: str,
+                   group_rows: int = GROUP_ROWS) -> None:
+    """Enrich ``bars`` and write them partitioned by ticker, leaving out tickers already under ``path``.
 
-    A rerun replaces each written ticker's rows (dynamic partition overwrite).
-    With ``resume`` tickers already present under ``path`` are skipped, so a job
-    stopped part-way continues where it left off.
+    Groups of tickers of about ``group_rows`` rows are published one after the other, so
+    a run that stops loses one group at most and the next one continues there.
     """
-    spark = df.sparkSession
-    if resume:
-        df = df.join(bars_src.stored_tickers(spark, path), "ticker", "left_anti")
-    bars_src.write_by_ticker(df, path, replace_tickers=True)
+    bars = bars.join(bars_src.stored_tickers(bars.sparkSession, path), "ticker", "left_anti")
+    groups = ceil(bars.count() / group_rows)
+    for g in range(groups):
+        part = bars if groups == 1 else bars.where(F.pmod(F.xxhash64("ticker"), F.lit(groups)) == g)
+        bars_src.write_by_ticker(enrich(part, fundamentals, market_returns), path)
 
 
 def build_enriched(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
-                   out_dir: str | None = None, resume: bool = False) -> DataFrame:
-    """Compute enriched rows and write them partitioned by ticker under ``out_dir``."""
+                   out_dir: str | None = None, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Compute enriched rows and write them partitioned by ticker under ``out_dir``.
+
+    They go to ``<version>/rows``, where the version stands for the input files and the
+    settings: a rerun over the same inputs continues a stopped one, and other inputs start
+    anew. ``<version>/rejected`` holds the tickers left out, with the reason.
+    """
+    for name in ("symbols", "daily_bars", "info_snapshots", "index_bars"):
+        check_keys(read_table(spark, base_dir, name), name)
     universe = ingest.universe(spark, base_dir)
     if settings.universe_size is not None:
         universe = universe.where(F.col("ordinal") <= settings.universe_size)
     fundamentals = ingest.fundamentals(spark, base_dir)
     current = ingest.current_bars(spark, base_dir)
+    version = f"{store.version(spark, base_dir)}-{settings.index_symbol.strip('^')}-{settings.universe_size or 'all'}"
+    path = f"{out_dir or store.fresh_dir(spark, 'enriched')}/{version}"
     # A ticker has landed rows exactly when it has current bars, and the stored
     # current bars are cheaper to read than every delivery.
-    keep = enrichment_tickers(universe, current, fundamentals)
-    bars = current.join(keep, "ticker", "left_semi")
+    rejected = store.materialize(valuation.rejected_tickers(universe, current, fundamentals), f"{path}/rejected")
+    keep = universe.select("ticker").join(rejected, "ticker", "left_anti")
     index = index_src.scan_index(read_table(spark, base_dir, "index_bars"), [settings.index_symbol])
     market = ts.index_returns(index).select("date", "returns")
-    path = out_dir or store.fresh_dir(spark, "enriched")
-    write_enriched(enrich(bars, fundamentals, market), path, resume=resume)
-    return bars_src.read_by_ticker(spark, path, enriched_schema())
+    write_enriched(current.join(keep, "ticker", "left_semi"), fundamentals, market, f"{path}/rows", group_rows)
+    if not store.exists(spark, f"{path}/rows"):
+        return spark.createDataFrame([], enriched_schema())
+    return bars_src.read_by_ticker(spark, f"{path}/rows", enriched_schema())
 
 
-def enriched_rows(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Enriched rows for these settings, written once per session."""
+def enriched_rows(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Enriched rows for these settings, written once per session, or once more if they shall be under ``out_dir``."""
     key = (base_dir, settings.index_symbol, settings.universe_size)
+    if out_dir is not None:
+        remember(spark, "enriched", key, build_enriched(spark, base_dir, settings, out_dir))
     return stage(spark, "enriched", key, lambda: build_enriched(spark, base_dir, settings), stored=True)
 
 
@@ -122,9 +131,13 @@ def enriched_rows(spark: SparkSession, base_dir: str, settings: Settings = DEFAU
 # Jobs
 
 
-def enrich_bars(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Current bars of universe tickers with ratios, 52-week change, beta and attributes."""
-    return enriched_rows(spark, base_dir, settings)
+def enrich_bars(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Current bars of universe tickers with ratios, 52-week change, beta and attributes.
+
+    With ``out_dir`` the rows and the report of rejected tickers are kept there, and a
+    stopped run is continued; see :func:`build_enriched`.
+    """
+    return enriched_rows(spark, base_dir, settings, out_dir)
 
 
 def valuation_ratios(spark: SparkSession, base_dir: str) -> DataFrame:

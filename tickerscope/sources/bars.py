@@ -133,7 +133,7 @@ def stored_tickers(spark: SparkSession, path: str) -> DataFrame:
     """Distinct tickers already present in a ticker-partitioned dataset."""
     if not store.exists(spark, path):
         return spark.createDataFrame([], "ticker string")
-    return spark.read.parquet(path).select("ticker").distinct()
+    return spark.read.schema("ticker string").parquet(path).distinct()
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,7 @@ instead of deep inside a plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _D, _L, _S, _TS, _DT = T.DoubleType(), T.LongType(), T.StringType(), T.TimestampType(), T.DateType()
@@ -80,3 +81,14 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table and check its schema."""
     return check_schema(spark.read.parquet(table_path(base_dir, name)), name)
+
+
+def check_keys(df: DataFrame, name: str) -> DataFrame:
+    """Fail if a key column of table ``name`` holds a null.
+
+    The filter reaches the scan, which skips file parts without nulls by their statistics.
+    """
+    for key in KEYS[name]:
+        if not df.where(F.col(key).isNull()).isEmpty():
+            raise ValueError(f"table {name} has rows without {key}")
+    return df

@@ -1,7 +1,7 @@
 """Find secrets in whole texts with column expressions only.
 
 Known forms (assigned passwords and tokens, access keys, long hex strings) are matched
-by pattern. Every other long run of key characters is judged by two Markov models of
+by pattern. Every other run of 12 or more key characters is judged by two Markov models of
 neighbouring characters: one of random strings, trained on the values that the patterns
 found, and one of ordinary identifiers, trained on the words around them. A run is
 reported if the random model explains it far better.
@@ -23,7 +23,8 @@ PATTERNS = {
     "hex": "[0-9a-f]{32,}",
 }
 ASSIGNED_LENGTH = 8
-RUN = "(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}"
+# Shorter random strings are too hard to tell from ordinary words; from here on the models alone decide.
+RUN = "(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{12,}"
 WORD = "(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{6,}"
 KINDS = [*PATTERNS, "random"]
 

@@ -74,7 +74,8 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
         if r["term"][-1] == "*" and not any(stem.startswith(s) or s.startswith(stem) for s in stems):
             if r["toxic"] >= 1.5 * max([t for w, t in own.items() if w.startswith(stem)], default=0):
                 stems.append(stem)
-    return Lexicon(sorted(w for w in own if not w.startswith(tuple(stems))), sorted(stems))
+    # Words under a stem stay in the lexicon: only words also match when misspelled.
+    return Lexicon(sorted(own), sorted(stems))
 
 
 class Automaton(NamedTuple):

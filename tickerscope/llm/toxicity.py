@@ -25,7 +25,6 @@ from tickerscope.llm import words
 from tickerscope.sources import store
 
 TRAINING_ROWS = 20_000
-CANDIDATES = 5_000
 CHANCE = 1e-6
 STEM_LENGTHS = (4, 5, 6)
 FUZZY_LENGTH = 5
@@ -54,7 +53,9 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
     """Terms that mark toxic texts, from (text, label) with label 1 for toxic.
 
     A term must occur in so many toxic texts, and next to no clean ones, that chance would
-    hardly explain it. A stem is taken only where it covers far more texts than any one word.
+    hardly explain it; every term that does is kept, however many there are. A stem is taken
+    only where it covers far more texts than any one word. Misspelled forms match for the
+    words that pass by themselves, not for rarer ones that only a stem covers.
     """
     rows = rows.dropDuplicates(["text"])
     toxic, total = rows.agg(F.sum("label"), F.count("label")).first()
@@ -66,14 +67,20 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
     counts = (rows.select("label", F.explode(F.concat(found, stems)).alias("term"))
               .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
               .where((F.col("toxic") >= least) & (F.col("all") - F.col("toxic") <= F.col("toxic") / 20) & (F.length("term") > 3))
-              .orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").limit(CANDIDATES).collect())
+              .orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").collect())
     own = {r["term"]: r["toxic"] for r in counts if r["term"][-1] != "*"}
-    stems = []
+    most: dict[str, int] = {}  # toxic texts of the commonest word that begins with these letters
+    for word, n in own.items():
+        for start in {word[:length] for length in STEM_LENGTHS}:
+            most[start] = max(n, most.get(start, 0))
+    stems: set[str] = set()
+    starts: set[str] = set()  # of the chosen stems
     for r in counts:
         stem = r["term"][:-1]
-        if r["term"][-1] == "*" and not any(stem.startswith(s) or s.startswith(stem) for s in stems):
-            if r["toxic"] >= 1.5 * max([t for w, t in own.items() if w.startswith(stem)], default=0):
-                stems.append(stem)
+        own_starts = {stem[:length] for length in STEM_LENGTHS}
+        if r["term"][-1] == "*" and stem not in starts and not own_starts & stems and r["toxic"] >= 1.5 * most.get(stem, 0):
+            stems.add(stem)
+            starts |= own_starts
     # Words under a stem stay in the lexicon: only words also match when misspelled.
     return Lexicon(sorted(own), sorted(stems))
 

@@ -55,6 +55,10 @@ def test_stopped_run_continues_where_it_was(spark, sf001, monkeypatch):
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, ingest.rejected_tickers(spark, sf001).collect()))
 
 
+def test_large_runs_publish_in_several_groups():
+    assert [enrich.group_count(n) for n in (0, 400_000, 50_000_000, 10**10)] == [0, 1, 5, enrich.MOST_GROUPS]
+
+
 def test_rows_without_a_key_are_an_error(spark):
     with pytest.raises(ValueError, match="symbols has rows without symbol"):
         check_keys(spark.createDataFrame([(1, None, None, None, None)], SYMBOLS), "symbols")

@@ -30,8 +30,10 @@ from tickerscope.sources.tables import DAILY_BARS, check_keys, read_table
 BAR_VALUE_COLUMNS = [c for c in bars_src.BAR_COLUMNS if c not in ("batch_id", "loaded_at")]
 ENRICHED_COLUMNS = BAR_VALUE_COLUMNS + valuation.RATIO_COLUMNS + ["change_52w", "market_beta"] + ATTRIBUTES
 
-# Rows of the ticker groups that enrichment publishes together.
-GROUP_ROWS = 500_000_000
+# Rows of the ticker groups that enrichment publishes together. Each group reads all bars
+# again, so a very large run has no more than MOST_GROUPS, with more rows in each.
+GROUP_ROWS = 10_000_000
+MOST_GROUPS = 16
 
 
 def enriched_schema() -> T.StructType:
@@ -76,15 +78,21 @@ def enrich(bars: DataFrame, fundamentals: DataFrame, market_returns: DataFrame)
     )
 
 
+def group_count(rows: int, group_rows: int = GROUP_ROWS) -> int:
+    """In how many groups of tickers so many rows are published."""
+    return min(ceil(rows / group_rows), MOST_GROUPS)
+
+
 def write_enriched(bars: DataFrame, fundamentals: DataFrame, market_returns: DataFrame, path: str,
                    group_rows: int = GROUP_ROWS) -> None:
     """Enrich ``bars`` and write them partitioned by ticker, leaving out tickers already under ``path``.
 
-    Groups of tickers of about ``group_rows`` rows are published one after the other, so
-    a run that stops loses one group at most and the next one continues there.
+    Groups of tickers of about ``group_rows`` rows (more beyond ``MOST_GROUPS`` groups) are
+    published one after the other, so a run that stops loses one group at most and the
+    next one continues there.
     """
     bars = bars.join(bars_src.stored_tickers(bars.sparkSession, path), "ticker", "left_anti")
-    groups = ceil(bars.count() / group_rows)
+    groups = group_count(bars.count(), group_rows)
     for g in range(groups):
         part = bars if groups == 1 else bars.where(F.pmod(F.xxhash64("ticker"), F.lit(groups)) == g)
         bars_src.write_by_ticker(enrich(part, fundamentals, market_returns), path)

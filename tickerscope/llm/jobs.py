@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerscope.llm import decontaminate, mixing, pseudonyms, quality, repeats, secrets, similar, tokens, toxicity, vector_search
+from tickerscope.llm import decontaminate, mixing, pseudonyms, quality, repeats, secrets, similar, simhash_groups, tokens, toxicity, vector_search
 from tickerscope.sources import store
 
 END_OF_DOCUMENT = 2
@@ -100,3 +100,8 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's group of near duplicates."""
     return similar.near_duplicates(_table(spark, tables, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's SimHash and its group of documents with nearly the same one."""
+    return simhash_groups.near_duplicates(_table(spark, tables, "documents"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerscope.llm import decontaminate, mixing, pseudonyms, quality, repeats, secrets, similar, simhash_groups, tokens, toxicity, vector_search
+from tickerscope.llm import alignment, decontaminate, importance, mixing, pseudonyms, quality, repeats, secrets, similar, simhash_groups, tokens, toxicity, vector_search
 from tickerscope.sources import store
 
 END_OF_DOCUMENT = 2
@@ -105,3 +105,14 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's SimHash and its group of documents with nearly the same one."""
     return simhash_groups.near_duplicates(_table(spark, tables, "documents"))
+
+
+def target_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Draw five in a hundred documents, those like the benchmark more often."""
+    return importance.draw(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a sentencepiece model correspond in each document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align_tokens(_table(spark, tables, "documents"), default_tokenizer(), model)

@@ -30,10 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerscope.llm import words
-from tickerscope.llm.tokens import Encoder, Numbered
+from tickerscope.llm.tokens import Numbered
 from tickerscope.sources import store
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
+JOINED_PIECES = 500
 CACHED_PIECES = 300_000
 CACHED_BYTES = 1 << 26
 LOOSE_SPACE = re.compile(r"^\s|\s ")
@@ -87,23 +88,72 @@ class Pieces(NamedTuple):
     pairs: np.ndarray
     links: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Pieces:
+        which, at = spread(self.first, rows)
+        return Pieces(self.valid[rows], self.counts[rows], list(map(self.groups.__getitem__, rows.tolist())),
+                      np.searchsorted(which, np.arange(len(rows) + 1)), self.pairs[at], self.links[at])
 
-def align(pieces: list[str], a: list[np.ndarray], b: list[np.ndarray], bytes_a: list[bytes], bytes_b: list[bytes]) -> Pieces:
-    """Align each piece's ids of two tokenizers. Pieces that either tokenizer does not give back byte by byte are not valid."""
-    valid = np.array([b"".join(map(bytes_a.__getitem__, x.tolist())) == (text := p.encode()) == b"".join(map(bytes_b.__getitem__, y.tolist()))
-                      for p, x, y in zip(pieces, a, b)], bool)
-    a, b = ([x if ok else x[:0] for x, ok in zip(side, valid)] for side in (a, b))
-    ids_a, ids_b = (np.concatenate([*side, np.zeros(0, np.int64)]).astype(np.int64) for side in (a, b))
+    def followed_by(self, more: Pieces) -> Pieces:
+        return Pieces(np.concatenate([self.valid, more.valid]), np.concatenate([self.counts, more.counts]), self.groups + more.groups,
+                      np.concatenate([self.first, self.first[-1] + more.first[1:]]), np.concatenate([self.pairs, more.pairs]),
+                      np.concatenate([self.links, more.links]))
+
+
+NO_PIECES = Pieces(np.zeros(0, bool), np.zeros((0, 4), np.int64), [], np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
+class Side(NamedTuple):
+    """A vocabulary: the bytes of each token and their number."""
+
+    tokens: list[bytes]
+    width: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: list[bytes]) -> Side:
+        return cls(tokens, np.array([len(t) for t in tokens], np.int64))
+
+    def text(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+
+def show_groups(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, group_b: np.ndarray, piece: np.ndarray) -> list[str]:
+    """Each piece's groups as text, such as ``1,2|3;4|5,6``; ``piece`` tells to which piece a group belongs."""
+    out = np.empty(len(ids_a) + len(ids_b), object)
+    last_a, last_b = np.diff(group_a, append=-1) != 0, np.diff(group_b, append=-1) != 0
+    of_a, of_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
+    ends = last_b & (np.diff(piece[group_b], append=-1) != 0)
+    out[np.arange(len(ids_a)) + np.searchsorted(group_b, group_a)] = np.array(of_a, object) + np.array([",", "|"], object)[last_a.astype(int)]
+    out[np.arange(len(ids_b)) + np.searchsorted(group_a, group_b, "right")] = (
+        np.array(of_b, object) + np.array([",", ";", "\n"], object)[last_b.astype(int) + ends])
+    return "".join(out.tolist()).split("\n")[:-1]
+
+
+def align(pieces: list[bytes], a: Side, ids_a: np.ndarray, size_a: np.ndarray, b: Side, ids_b: np.ndarray, size_b: np.ndarray) -> Pieces:
+    """Align the ids that two tokenizers give for each piece, of which each has ``size``.
+
+    Pieces that either tokenizer does not give back byte by byte are not valid and have no tokens.
+    """
+    width, valid = np.array([len(p) for p in pieces], np.int64), np.ones(len(pieces), bool)
+    for side, ids, size in ((a, ids_a, size_a), (b, ids_b, size_b)):
+        ends = _starts(side.width[ids])[_starts(size)]
+        if not (np.array_equal(np.diff(ends), width) and side.text(ids) == b"".join(pieces)):
+            own = np.split(ids, np.cumsum(size)[:-1])
+            valid &= np.array([side.text(x) == p for x, p in zip(own, pieces)], bool)
+    ids_a, ids_b = ids_a[np.repeat(valid, size_a)], ids_b[np.repeat(valid, size_b)]
+    size_b = size_b * valid
+    none = np.zeros(len(pieces), np.int64)
     if not len(ids_a):
-        return Pieces(valid, np.zeros((len(pieces), 4), np.int64), [""] * len(pieces), np.zeros(len(pieces) + 1, np.int64), ids_a, ids_a)
-    width_a, width_b = (np.array([len(t) for t in table], np.int64) for table in (bytes_a, bytes_b))
-    last = terminals(np.cumsum(width_a[ids_a]), np.cumsum(width_b[ids_b]))
+        return Pieces(valid, np.zeros((len(pieces), 4), np.int64), [""] * len(pieces), np.append(none, 0), none[:0], none[:0])
+    last = terminals(np.cumsum(a.width[ids_a]), np.cumsum(b.width[ids_b]))
     known, group = np.unique(last, return_inverse=True)
     group_a, group_b = group[:len(ids_a)], group[len(ids_a):]
     in_a, in_b = np.bincount(group_a, minlength=len(known)), np.bincount(group_b, minlength=len(known))
-    owner = np.repeat(np.arange(len(pieces)), [len(x) for x in b])[known - len(ids_a)]
+    owner = np.repeat(np.arange(len(pieces)), size_b)[known - len(ids_a)]
     of = lambda value: np.bincount(owner, value, len(pieces)).astype(np.int64)
     counts = np.stack([of(in_a), of(in_b), of(None), of(in_a * in_b)], 1)
+    groups = [""] * len(pieces)
+    for i, text in zip(np.unique(owner).tolist(), show_groups(ids_a, group_a, ids_b, group_b, owner)):
+        groups[i] = text
 
     # Tokens that repeat within a group are listed once, with their number.
     key_a, many_a = np.unique(group_a << 32 | ids_a, return_counts=True)
@@ -114,78 +164,96 @@ def align(pieces: list[str], a: list[np.ndarray], b: list[np.ndarray], bytes_a:
     order = np.lexsort((pair, piece))
     new = np.flatnonzero(np.diff(piece[order], prepend=-1) | np.diff(pair[order], prepend=-1))
     links = np.add.reduceat((many_a[left] * many_b[right])[order], new)
-
-    cuts_a, cuts_b = _starts(in_a).tolist(), _starts(in_b).tolist()
-    text_a, text_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-    shown = [",".join(text_a[i:j]) + "|" + ",".join(text_b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-    of_piece = np.searchsorted(owner, np.arange(len(pieces) + 1)).tolist()
-    return Pieces(valid, counts, [";".join(shown[i:j]) for i, j in zip(of_piece, of_piece[1:])],
-                  np.searchsorted(piece[order][new], np.arange(len(pieces) + 1)), pair[order][new], links)
+    return Pieces(valid, counts, groups, np.searchsorted(piece[order][new], np.arange(len(pieces) + 1)), pair[order][new], links)
 
 
 class Aligner:
-    """Aligns texts; remembers the pieces it has seen until they grow too many."""
+    """Aligns texts; remembers the pieces it has seen, and forgets the less used half when they grow too many."""
 
     def __init__(self, byte_level: str, sentence_model: str):
         from sentencepiece import SentencePieceProcessor
+        from tokenizers import Tokenizer
 
-        self.a = Encoder(byte_level)
-        self.a.tokenizer.encode_special_tokens, self.a.special = True, []  # their strings in a text are plain text
-        self.b = SentencePieceProcessor(model_file=sentence_model)
-        alphabet, vocabulary = byte_alphabet(), self.a.tokenizer.get_vocab()
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        self.a, self.b = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=sentence_model)
+        self.a.encode_special_tokens = True  # their strings in a text are plain text
+        alphabet, vocabulary = byte_alphabet(), self.a.get_vocab()
+        tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            self.bytes_a[i] = bytes(alphabet[c] for c in token) if set(token) <= alphabet.keys() else token.encode()
+            tokens[i] = bytes(alphabet[c] for c in token) if set(token) <= alphabet.keys() else token.encode()
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.side_a = Side.of(tokens)
+        self.side_b = Side.of([bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)])
         self.space = [self.b.piece_to_id("▁")]
-        self.forget()
-
-    def forget(self) -> None:
-        self.index, self.size = Numbered(), 0
-        none = np.zeros(0, np.int64)
-        self.known = Pieces(np.zeros(0, bool), np.zeros((0, 4), np.int64), [], np.zeros(1, np.int64), none, none)
+        self.index, self.size, self.known, self.used = Numbered(), 0, NO_PIECES, np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        keep = np.sort(np.argsort(-self.used, kind="stable")[:CACHED_PIECES // 2])
+        pieces = list(self.index)
+        if sum(len(pieces[k]) for k in keep.tolist()) > CACHED_BYTES // 4:  # very long ones among them
+            keep = keep[:0]
+        self.index = Numbered()
+        self.index.update((pieces[k], i) for i, k in enumerate(keep.tolist()))
+        self.known, self.used, self.size = self.known.take(keep), self.used[keep] // 2, 0
+
+    def _encode_a(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, how many of each piece). Pieces that end in white space could join the next one, so only the others share texts."""
+        alone = np.array([not p or p[-1].isspace() for p in new], bool)
+        plain = [" " + p for p, x in zip(new, alone) if not x]
+        texts = ["".join(plain[i:i + JOINED_PIECES]) for i in range(0, len(plain), JOINED_PIECES)]
+        many = lambda rows: [e.ids for e in self.a.encode_batch_fast(rows, add_special_tokens=False)]
+        joined = np.fromiter(chain.from_iterable(many(texts)), np.int64)
+        single = many([" " + p for p, x in zip(new, alone) if x])
+        ends = np.cumsum([len(p.encode()) for p in plain])
+        size = np.zeros(len(new), np.int64)
+        size[~alone] = np.diff(np.searchsorted(np.cumsum(self.side_a.width[joined]), ends, "right"), prepend=0)
+        size[alone] = [len(x) for x in single]
+        ids = np.zeros(int(size.sum()), np.int64)
+        mine = np.repeat(alone, size)
+        ids[~mine], ids[mine] = joined, np.fromiter(chain.from_iterable(single), np.int64)
+        return ids, size
 
     def _learn(self) -> None:
         new = self.index.new
-        ids, size = self.a.encode([" " + p for p in new])
-        a = np.split(ids, np.cumsum(size)[:-1])
-        # B puts the space before each text itself, but for an empty one.
-        b = [np.array(x or self.space, np.int64) for x in self.b.encode(new, num_threads=1)]
-        old, more = self.known, align([" " + p for p in new], a, b, self.bytes_a, self.bytes_b)
-        self.known = Pieces(np.concatenate([old.valid, more.valid]), np.concatenate([old.counts, more.counts]), old.groups + more.groups,
-                            np.concatenate([old.first, old.first[-1] + more.first[1:]]), np.concatenate([old.pairs, more.pairs]),
-                            np.concatenate([old.links, more.links]))
+        found = self.b.encode(new, num_threads=1)  # it puts the space before each text itself, but for an empty one
+        if "" in new:
+            found[new.index("")] = self.space
+        ids_b, size_b = np.fromiter(chain.from_iterable(found), np.int64), np.array([len(x) for x in found], np.int64)
+        more = align([b" " + p.encode() for p in new], self.side_a, *self._encode_a(new), self.side_b, ids_b, size_b)
+        self.known = self.known.followed_by(more)
         self.size += sum(map(len, new)) + sum(map(len, more.groups))
         new.clear()
 
     def block(self, docs: list[int | None], texts: list[str | None]) -> dict:
         """One row of ``BLOCK`` (but for its number) about some whole texts."""
         if len(self.index) > CACHED_PIECES or self.size > CACHED_BYTES:
-            self.forget()
+            self._forget()
         cut = [([] if not t else CUT.split(t) if LOOSE_SPACE.search(t) else t.split(" ")) for t in texts]
         number = np.fromiter(map(self.index.__getitem__, chain.from_iterable(cut)), np.int64)
         doc = np.repeat(np.arange(len(cut)), [len(own) for own in cut])
+        del cut
         if self.index.new:
             self._learn()
-        known = self.known
-        good = np.bincount(doc, ~known.valid[number], len(cut)) == 0
+        known, n = self.known, len(texts)
+        self.used = np.pad(self.used, (0, len(self.index) - len(self.used))) + np.bincount(number, minlength=len(self.index))
+        good = np.bincount(doc, ~known.valid[number], n) == 0
         number, doc = number[good[doc]], doc[good[doc]]
-        ends = _starts(np.bincount(doc, minlength=len(cut))).tolist()
-        shown = [";".join(map(known.groups.__getitem__, number[i:j].tolist())) for i, j in zip(ends, ends[1:])]
-        counts = np.array([np.bincount(doc, c, len(cut)) for c in known.counts[number].T]).astype(np.int64)
+        ends = _starts(np.bincount(doc, minlength=n)).tolist()
+        digests = []
+        for i, j in zip(ends, ends[1:]):
+            shown = ";".join(map(known.groups.__getitem__, number[i:j].tolist()))
+            digests.append(hashlib.sha256(shown.encode()).hexdigest() if shown else "")
 
         used, piece = np.unique(number, return_inverse=True)
         held, times = np.unique(doc * max(1, len(used)) + piece, return_counts=True)
         held_doc, held_piece = np.divmod(held, max(1, len(used)))
+        counts = np.array([np.bincount(held_doc, c * times, n) for c in known.counts[used[held_piece]].T]).astype(np.int64)
         owner, at = spread(known.first, used)
         pairs, pair = np.unique(known.pairs[at], return_inverse=True)
         first = np.searchsorted(owner, np.arange(len(used) + 1))
         row, entry = spread(first, held_piece)
         once = np.unique(held_doc[row] * max(1, len(pairs)) + pair[entry]) % max(1, len(pairs))
-        return {"doc_id": docs, "n_a": counts[0], "n_b": counts[1], "n_groups": counts[2], "n_links": counts[3],
-                "groups_sha256": [hashlib.sha256(s.encode()).hexdigest() if s else "" for s in shown],
-                "held_pieces": np.searchsorted(held_doc, np.arange(len(cut) + 1)), "piece": held_piece, "times": times,
+        return {"doc_id": docs, "n_a": counts[0], "n_b": counts[1], "n_groups": counts[2], "n_links": counts[3], "groups_sha256": digests,
+                "held_pieces": np.searchsorted(held_doc, np.arange(n + 1)), "piece": held_piece, "times": times,
                 "held_pairs": first, "pair": pair, "links": known.links[at],
                 "ids": pairs, "documents": np.bincount(once, minlength=len(pairs))}
 

@@ -33,16 +33,19 @@ from tickerscope.llm import words
 from tickerscope.llm.tokens import Numbered
 from tickerscope.sources import store
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 JOINED_PIECES = 500
-CACHED_PIECES = 300_000
+LEARNED_AT_ONCE = 1 << 15
+CACHED_PIECES = 200_000
 CACHED_BYTES = 1 << 26
 LOOSE_SPACE = re.compile(r"^\s|\s ")
 CUT = re.compile(r"(?<=\S) ")
 
-BLOCK = """block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>,
-groups_sha256 array<string>, held_pieces array<int>, piece array<int>, times array<int>, held_pairs array<int>, pair array<int>, links array<int>,
-ids array<long>, documents array<long>"""
+PER_DOCUMENT = {"doc_id": "long", "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups_sha256": "string"}
+# Numbers that only Python reads are stored as bytes.
+NUMBERS = ["held_pieces", "piece", "times", "held_pairs", "pair", "links"]
+BLOCK = ", ".join(["block long", *[f"{name} array<{kind}>" for name, kind in PER_DOCUMENT.items()], *[f"{name} binary" for name in NUMBERS],
+                   "ids array<long>", "documents array<int>"])
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -212,8 +215,7 @@ class Aligner:
         ids[~mine], ids[mine] = joined, np.fromiter(chain.from_iterable(single), np.int64)
         return ids, size
 
-    def _learn(self) -> None:
-        new = self.index.new
+    def _learn(self, new: list[str]) -> None:
         found = self.b.encode(new, num_threads=1)  # it puts the space before each text itself, but for an empty one
         if "" in new:
             found[new.index("")] = self.space
@@ -221,7 +223,6 @@ class Aligner:
         more = align([b" " + p.encode() for p in new], self.side_a, *self._encode_a(new), self.side_b, ids_b, size_b)
         self.known = self.known.followed_by(more)
         self.size += sum(map(len, new)) + sum(map(len, more.groups))
-        new.clear()
 
     def block(self, docs: list[int | None], texts: list[str | None]) -> dict:
         """One row of ``BLOCK`` (but for its number) about some whole texts."""
@@ -231,8 +232,9 @@ class Aligner:
         number = np.fromiter(map(self.index.__getitem__, chain.from_iterable(cut)), np.int64)
         doc = np.repeat(np.arange(len(cut)), [len(own) for own in cut])
         del cut
-        if self.index.new:
-            self._learn()
+        for i in range(0, len(self.index.new), LEARNED_AT_ONCE):
+            self._learn(self.index.new[i:i + LEARNED_AT_ONCE])
+        self.index.new.clear()
         known, n = self.known, len(texts)
         self.used = np.pad(self.used, (0, len(self.index) - len(self.used))) + np.bincount(number, minlength=len(self.index))
         good = np.bincount(doc, ~known.valid[number], n) == 0
@@ -266,26 +268,24 @@ def _worker_aligner(*paths: str) -> Aligner:
     return kept[paths]
 
 
-def _cell(value, kind: pa.DataType) -> pa.Array:
-    """An array of one value, which may be a list."""
-    if not pa.types.is_list(kind):
-        return pa.array([value], kind)
-    return pa.ListArray.from_arrays(pa.array([0, len(value)], pa.int32()), pa.array(value, kind.value_type))
+def _listed(values, kind: pa.DataType) -> pa.Array:
+    """An array of one list."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
 
 
 def _blocks(documents: DataFrame, byte_level: str, sentence_model: str) -> DataFrame:
-    kinds = [pa.int64() if k == "long" else pa.list_({"long": pa.int64(), "int": pa.int32(), "string": pa.string()}[k[6:-1]])
-             for k in (c.split()[1] for c in BLOCK.replace("\n", " ").split(","))]
-    schema = pa.schema(list(zip((c.split()[0] for c in BLOCK.replace("\n", " ").split(",")), kinds)))
-
     def align_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = _worker_aligner(byte_level, sentence_model), TaskContext.get().partitionId() << 32
         for batch in batches:
             _, offsets = words.utf8(batch["text"])
             for first, last in words.chunks(offsets, BLOCK_BYTES):
                 own = batch.slice(first, last - first)
-                row = {"block": number} | aligner.block(own["doc_id"].to_pylist(), own["text"].to_pylist())
-                yield pa.RecordBatch.from_arrays([_cell(row[f.name], f.type) for f in schema], schema=schema)
+                row = aligner.block(own["doc_id"].to_pylist(), own["text"].to_pylist())
+                columns = {"block": pa.array([number])}
+                columns |= {name: _listed(row[name], pa.string() if kind == "string" else pa.int64()) for name, kind in PER_DOCUMENT.items()}
+                columns |= {name: pa.array([row[name].astype(np.int32).tobytes()], pa.binary()) for name in NUMBERS}
+                columns |= {"ids": _listed(row["ids"], pa.int64()), "documents": _listed(row["documents"], pa.int32())}
+                yield pa.RecordBatch.from_pydict(columns)
                 number += 1
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align_texts, BLOCK)
@@ -295,21 +295,19 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up what the pairs of each document's links count over all documents."""
     for batch in batches:
         for i in range(batch.num_rows):
-            at = {name: batch[name][i].values for name in batch.schema.names if name != "block"}
-            number = lambda name: at[name].to_numpy(zero_copy_only=False)
-            held, pair, links = number("held_pairs"), number("pair"), number("links").astype(np.int64)
-            sums = {"n_best": np.zeros(0, np.int64), "count_sum": np.zeros(0, np.int64)}
-            if at["found"] is not None:
-                place = at["found"].field("pos").to_numpy()
-                for name, column in (("n_best", "best"), ("count_sum", "n")):
-                    value = np.zeros(len(place), np.int64)
-                    value[place] = at["found"].field(column).to_numpy(zero_copy_only=False)
-                    of_piece = np.diff(_starts(value[pair] * links)[held])
-                    sums[name] = np.diff(_starts(of_piece[number("piece")] * number("times"))[number("held_pieces")])
-            else:
-                sums = {name: np.zeros(len(at["doc_id"]), np.int64) for name in sums}
-            names = [c.split()[0] for c in RESULT.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(sums[n]) if n in sums else at[n] for n in names], names)
+            held_pieces, piece, times, held_pairs, pair, links = (
+                np.frombuffer(batch[name][i].as_buffer(), np.int32).astype(np.int64) for name in NUMBERS)
+            out = {name: batch[name][i].values for name in PER_DOCUMENT}
+            found = batch["found"][i].values
+            for name, column in (("n_best", "best"), ("count_sum", "n")):
+                if found is None:  # no text of the block has tokens
+                    out[name] = pa.array(np.zeros(len(held_pieces) - 1, np.int64))
+                    continue
+                value = np.zeros(len(found), np.int64)
+                value[found.field("pos").to_numpy()] = found.field(column).to_numpy()
+                of_piece = np.diff(_starts(value[pair] * links)[held_pairs])
+                out[name] = pa.array(np.diff(_starts(of_piece[piece] * times)[held_pieces]))
+            yield pa.RecordBatch.from_pydict({name: out[name] for name in (c.split()[0] for c in RESULT.split(", "))})
 
 
 def align_tokens(documents: DataFrame, byte_level: str, sentence_model: str) -> DataFrame:

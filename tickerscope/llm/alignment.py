@@ -25,6 +25,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +37,15 @@ from tickerscope.sources import store
 
 BLOCK_BYTES = 1 << 20
 JOINED_PIECES = 500
-LEARNED_AT_ONCE = 1 << 15
-CACHED_PIECES = 200_000
+LEARNED_AT_ONCE = 1 << 14
+CACHED_PIECES = 150_000
 CACHED_BYTES = 1 << 26
 LOOSE_SPACE = re.compile(r"^\s|\s ")
 CUT = re.compile(r"(?<=\S) ")
 
 PER_DOCUMENT = {"doc_id": "long", "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups_sha256": "string"}
-# Numbers that only Python reads are stored as bytes.
-NUMBERS = ["held_pieces", "piece", "times", "held_pairs", "pair", "links"]
+# Numbers that only Python reads are stored compressed; those that mostly rise, by their steps.
+NUMBERS = {"held_pieces": True, "piece": True, "times": False, "held_pairs": True, "pair": False, "links": False}
 BLOCK = ", ".join(["block long", *[f"{name} array<{kind}>" for name, kind in PER_DOCUMENT.items()], *[f"{name} binary" for name in NUMBERS],
                    "ids array<long>", "documents array<int>"])
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -268,6 +270,18 @@ def _worker_aligner(*paths: str) -> Aligner:
     return kept[paths]
 
 
+def squeeze(values: np.ndarray, rising: bool) -> bytes:
+    """Whole numbers below 2**32 as compressed bytes, all lowest bytes first."""
+    steps = np.diff(values, prepend=0) if rising else values
+    return zstandard.compress((steps & 0xFFFFFFFF).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def expand(data: bytes, rising: bool) -> np.ndarray:
+    """The numbers that :func:`squeeze` was given."""
+    values = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    return np.cumsum(values) & 0xFFFFFFFF if rising else values
+
+
 def _listed(values, kind: pa.DataType) -> pa.Array:
     """An array of one list."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
@@ -277,13 +291,13 @@ def _blocks(documents: DataFrame, byte_level: str, sentence_model: str) -> DataF
     def align_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = _worker_aligner(byte_level, sentence_model), TaskContext.get().partitionId() << 32
         for batch in batches:
-            _, offsets = words.utf8(batch["text"])
+            offsets = _starts(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
             for first, last in words.chunks(offsets, BLOCK_BYTES):
                 own = batch.slice(first, last - first)
                 row = aligner.block(own["doc_id"].to_pylist(), own["text"].to_pylist())
                 columns = {"block": pa.array([number])}
                 columns |= {name: _listed(row[name], pa.string() if kind == "string" else pa.int64()) for name, kind in PER_DOCUMENT.items()}
-                columns |= {name: pa.array([row[name].astype(np.int32).tobytes()], pa.binary()) for name in NUMBERS}
+                columns |= {name: pa.array([squeeze(row[name], rising)], pa.binary()) for name, rising in NUMBERS.items()}
                 columns |= {"ids": _listed(row["ids"], pa.int64()), "documents": _listed(row["documents"], pa.int32())}
                 yield pa.RecordBatch.from_pydict(columns)
                 number += 1
@@ -296,7 +310,7 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             held_pieces, piece, times, held_pairs, pair, links = (
-                np.frombuffer(batch[name][i].as_buffer(), np.int32).astype(np.int64) for name in NUMBERS)
+                expand(batch[name][i].as_py(), rising) for name, rising in NUMBERS.items())
             out = {name: batch[name][i].values for name in PER_DOCUMENT}
             found = batch["found"][i].values
             for name, column in (("n_best", "best"), ("count_sum", "n")):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickerscope.functions.columns import finite, ratio
 
 
-def _w(key: str = "ticker", order: str = "date"):
+def _w(key: str | list[str] = "ticker", order: str = "date"):
     return Window.partitionBy(key).orderBy(order)
 
 
@@ -143,7 +143,7 @@ def _block_size(sizes: tuple[int, ...]) -> int:
 
 
 def with_moving_averages(df: DataFrame, value: str = "close", sizes: tuple[int, ...] = (50, 200),
-                         key: str = "ticker", order: str = "date", extra: list[Column] = ()) -> DataFrame:
+                         key: str | list[str] = "ticker", order: str = "date", extra: list[Column] = ()) -> DataFrame:
     """Add ``ma_<n>``: the mean of ``value`` over the last n rows, NULL until n non-null values are present.
 
     Sums over short blocks of b rows are taken once with a sliding frame, and a

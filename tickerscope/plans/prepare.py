@@ -28,12 +28,14 @@ from tickerscope.sources.tables import read_table
 FEATURE_COLUMNS = ["earnings_growth_rate", "returns", "volatility", "time_index", "revenue_trend", "ma_50", "ma_200"]
 
 
-def daily_features(enriched: DataFrame) -> DataFrame:
+def daily_features(enriched: DataFrame, by: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """Steps 1-3: rolling features, revenue-row filter, revenue trend and moving averages.
 
+    ``by`` are the columns that tell the series apart, each with one row per date.
+
     Every window operator copies the wide enriched rows it buffers, so the
     features are arranged in as few window levels as their dependencies allow,
-    all over one exchange and one sort by (ticker, date):
+    all over one exchange and one sort by series and date:
 
     1. carried earnings and closes as of each of the last 21 rows -- growing
        frames that end k rows back, computed incrementally -- which give the
@@ -46,7 +48,7 @@ def daily_features(enriched: DataFrame) -> DataFrame:
     window operator and the projections between them copy one field instead of
     some fifty.
     """
-    w = Window.partitionBy("ticker").orderBy("date")
+    w = Window.partitionBy(*by).orderBy("date")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def carried(value: str, back: int):
@@ -54,7 +56,7 @@ def daily_features(enriched: DataFrame) -> DataFrame:
 
     n_vol = 20
     close_names = [f"_close_{k}" for k in range(n_vol + 1)]
-    read = ["ticker", "date", "close", "earnings", "revenue"]
+    read = [*by, "date", "close", "earnings", "revenue"]
     rest = [c for c in enriched.columns if c not in read]
     packed = enriched.select(*read, F.struct(*rest).alias("_rest")) if rest else enriched.select(*read)
     df = packed.select(
@@ -74,7 +76,7 @@ def daily_features(enriched: DataFrame) -> DataFrame:
     df = ts.with_std_of(df, ret_names, "volatility").withColumnRenamed("_ret_0", "returns").drop(*ret_names[1:])
     df = df.where(~F.col("_reports") | F.col("revenue").isNotNull())
     df = df.withColumn("time_index", F.when(F.col("_reports"), F.row_number().over(w) - 1).cast("bigint"))
-    df = ts.with_moving_averages(df, "close", (50, 200), extra=[
+    df = ts.with_moving_averages(df, "close", (50, 200), key=list(by), extra=[
         F.regr_slope("revenue", "time_index").over(whole).alias("revenue_trend")])
     return df.select(*[F.col(c) if c in read else F.col(f"_rest.{c}").alias(c) for c in enriched.columns],
                      *FEATURE_COLUMNS)
@@ -96,17 +98,15 @@ def _panel_key(base_dir: str, settings: Settings) -> tuple:
     return _daily_key(base_dir, settings) + (settings.periodicity,)
 
 
-def daily_table(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The daily table for these settings, stored once per session."""
+def features_table(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The daily rows with their features, before gaps are filled and the screen runs; stored once per session."""
+    return stage(spark, "daily_features", (base_dir, settings.index_symbol, settings.universe_size),
+                 lambda: daily_features(enrich.enriched_rows(spark, base_dir, settings)))
 
-    def build() -> DataFrame:
-        features = stage(
-            spark, "daily_features", (base_dir, settings.index_symbol, settings.universe_size),
-            lambda: daily_features(enrich.enriched_rows(spark, base_dir, settings)),
-        )
-        return clean_daily(features, settings)
 
-    return stage(spark, "daily", _daily_key(base_dir, settings), build)
+def daily_table(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The daily table for these settings, stored once per session."""
+    return stage(spark, "daily", _daily_key(base_dir, settings), lambda: clean_daily(features_table(spark, base_dir, settings), settings))
 
 
 def build_panel(daily: DataFrame, periodicity: str) -> DataFrame:
@@ -122,12 +122,18 @@ def panel_table(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT
     )
 
 
+def inputs_version(spark: SparkSession, base_dir: str) -> str:
+    """A digest of the files of every table that the panel is made from."""
+    return store.version(spark, *[f"{base_dir}/{t}.parquet" for t in ("symbols", "daily_bars", "info_snapshots", "index_bars")])
+
+
 class PanelStore:
     """Stored daily tables and panels with their manifest.
 
-    Each preparation writes ``runs/<run_id>/daily`` and ``runs/<run_id>/panel``
-    and then appends one manifest row per requested ticker. The stored panel is
-    that of the latest recorded run. Runs with another benchmark index or universe
+    Each preparation writes ``daily`` and ``panel`` to ``runs/<run_id>-<inputs>``
+    and then appends one manifest row per requested ticker; ``inputs`` is a digest
+    of the input tables that it read. The stored panel is that of the latest
+    recorded run. Runs with another benchmark index or universe
     size are kept apart, as the manifest does not tell them from each other.
     """
 
@@ -145,35 +151,42 @@ class PanelStore:
 
     def prepare(self, base_dir: str, settings: Settings) -> DataFrame:
         """Build the daily table and panel of the current inputs, store both and record the run."""
+        run_id, inputs = self._next_run(settings), inputs_version(self.spark, base_dir)
         daily = daily_table(self.spark, base_dir, settings)
         panel = panel_table(self.spark, base_dir, settings)
         manifest = self.manifest(settings)
-        last = manifest.rows().agg(F.max("run_id")).first()[0]
-        run_dir = f"{self._scope(settings)}/runs/{int(last or 0) + 1}"
+        run_dir = self._run_dir(settings, run_id, inputs)
         daily.write.mode("overwrite").parquet(f"{run_dir}/daily")
         panel.write.mode("overwrite").parquet(f"{run_dir}/panel")
         bars = read_table(self.spark, base_dir, "daily_bars")
         manifest.record(bars.select("ticker").distinct(), bars, settings)
         return self.spark.read.schema(panel.schema).parquet(f"{run_dir}/panel")
 
-    def stored(self, settings: Settings) -> tuple[DataFrame, DataFrame] | None:
-        """The daily table and panel of the latest run, or None if they cannot be read."""
+    def _next_run(self, settings: Settings) -> int:
+        return int(self.manifest(settings).rows().agg(F.max("run_id")).first()[0] or 0) + 1
+
+    def _run_dir(self, settings: Settings, run_id: int, inputs: str) -> str:
+        return f"{self._scope(settings)}/runs/{run_id}-{inputs}"
+
+    def stored(self, base_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame] | None:
+        """The daily table and panel of the latest run, or None if other inputs made them or they cannot be read."""
         own = manifest_src.Manifest(self.spark, self.manifest(settings).path).rows()
         last = own.agg(F.max("run_id")).first()[0]
-        run_dir = f"{self._scope(settings)}/runs/{last}"
+        run_dir = self._run_dir(settings, last, inputs_version(self.spark, base_dir))
         if last is None or not all(store.exists(self.spark, f"{run_dir}/{t}/_SUCCESS") for t in ("daily", "panel")):
             return None
         return self.spark.read.parquet(f"{run_dir}/daily"), self.spark.read.parquet(f"{run_dir}/panel")
 
     def refresh(self, base_dir: str, settings: Settings) -> DataFrame:
-        """The stored panel when no ticker is stale, else a full rebuild.
+        """The stored panel when no ticker is stale and no input table has changed, else a full rebuild.
 
-        Medians span every ticker, so one stale ticker means rebuilding all. Later
+        Medians span every ticker, so one stale ticker means rebuilding all. New vendor
+        records, symbols or index bars make no ticker stale, but change the panel. Later
         jobs of the session read the stored tables that are reused here.
         """
         bars = read_table(self.spark, base_dir, "daily_bars")
         if manifest_src.stale_tickers(bars, self.manifest(settings).rows(), settings).isEmpty():
-            stored = self.stored(settings)
+            stored = self.stored(base_dir, settings)
             if stored is not None:
                 remember(self.spark, "daily", _daily_key(base_dir, settings), stored[0])
                 remember(self.spark, "panel", _panel_key(base_dir, settings), stored[1])

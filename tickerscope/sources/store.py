@@ -11,6 +11,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _ROOT_NAME = "tickerscope"
 
@@ -47,16 +48,15 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
 
 
-def version(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and times of the files in ``path`` and the folders in it.
+def version(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``, at any depth.
 
-    It changes whenever a table there is replaced or gets another file.
+    It changes whenever a table there is replaced or gets another file. Spark lists the
+    files, so many of them cost one small job, not a call for each.
     """
-    fs, _ = _fs_path(spark, path)
-    glob = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    found = [(str(f.getPath().getName()), f.getLen(), f.getModificationTime())
-             for level in ("*", "*/*") for f in fs.globStatus(glob(f"{path}/{level}"))]
-    return hashlib.sha1(repr(found).encode()).hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return hashlib.sha1(repr(files.agg(F.count("*"), F.sum(one)).first()).encode()).hexdigest()[:16]
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:

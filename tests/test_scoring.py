@@ -47,6 +47,7 @@ def test_equal_weight_ranking_and_objective_match_brute_force(spark):
     sol = scoring.solve_histories(moments, METRICS, offsets, fixed=w)
     coef = sol.join(moments.select("as_of", *[f"lo{j}" for j in range(4)], *[f"hi{j}" for j in range(4)]), "as_of")
     winners = {r.period: r for r in scoring.best_rows(scoring.scored_history(panel, METRICS, coef)).collect()}
+    assert {r.period: r for r in scoring.best_of_history(panel, METRICS, coef).collect()} == winners
     objective = {r.as_of: r for r in sol.collect()}
     periods = sorted(pdf.period.unique())
     assert set(winners) == set(periods)  # the trailing period without complete rows still ranks its history

@@ -185,6 +185,7 @@ def _solver(metrics: list[str], offsets: Mapping[str, float], fixed: list[float]
             a = np.divide(1.0, span, out=np.zeros(k), where=span > 0)
             alpha = np.where(flip, -a, a)
             beta = np.where(flip, 1.0 + a * lo, -a * lo)
+            here = ~np.isnan(lo)  # a metric without any value in this history gets no weight
             mean_x = s / n + c
             mu = alpha * mean_x + beta
             cov = None
@@ -193,10 +194,12 @@ def _solver(metrics: list[str], offsets: Mapping[str, float], fixed: list[float]
                 cov = np.outer(alpha, alpha) * cov_x
             if fixed is not None:
                 w, ok = np.array(fixed, dtype=float), True
-            elif cov is None or k == 0:
-                w, ok = (np.full(k, 1.0 / k) if k else np.zeros(0)), False
+            elif cov is None or not here.any():
+                w, ok = here / max(1, here.sum()), False
             else:
-                w, ok = solve_weights(mu, cov, WEIGHT_MIN, WEIGHT_MAX)
+                w = np.zeros(k)
+                w[here], ok = solve_weights(mu[here], cov[np.ix_(here, here)], WEIGHT_MIN, WEIGHT_MAX)
+                mu, cov = np.where(here, mu, 0.0), np.where(np.outer(here, here), cov, 0.0)
             mean_s = float(w @ mu) if k else 0.0
             var_s = float(w @ cov @ w) if cov is not None else None
             vol = float(r["vol_sum"]) / n if has_vol else 0.0
@@ -243,11 +246,37 @@ def scored_history(panel: DataFrame, metrics: list[str], coefficients: DataFrame
     fan = expand_history(rows, panel_periods(panel))
     coef = coefficients.select("as_of", "weights", *[f"lo{j}" for j in range(len(metrics))],
                                *[f"hi{j}" for j in range(len(metrics))])
-    j = fan.join(coef, "as_of")
+    return fan.join(coef, "as_of").select("as_of", "ticker", "period", score_column(metrics).alias("s"), *metrics)
+
+
+def score_column(metrics: list[str]) -> Column:
+    """Weighted sum of the scaled metrics, from a row joined with its history's coefficients."""
     s = F.lit(0.0)
     for i, m in enumerate(metrics):
         s = s + F.col("weights")[i] * z_column(m, F.col(m), F.col(f"lo{i}"), F.col(f"hi{i}"))
-    return j.select("as_of", "ticker", "period", s.alias("s"), *metrics)
+    return s
+
+
+# Days since 1970 are below this until the year 2243.
+DAYS = 100_000
+
+
+def best_of_history(panel: DataFrame, metrics: list[str], coefficients: DataFrame) -> DataFrame:
+    """The winner of every H(t), with the ties of :func:`best_rows`.
+
+    One pass over all histories keeps for each t one whole number: the score in steps of
+    1e-9, then how early the row's period is. Its maximum combines map-side in generated
+    code, without a sort. Only the rows of the winning periods, which each t reads once,
+    are then looked at again for the ticker.
+    """
+    rank = F.round(round9(F.col("s")) * 1e9).cast("long") * DAYS + (DAYS - 1 - F.unix_date("period"))
+    top = scored_history(panel, metrics, coefficients).groupBy("as_of").agg(F.max(rank).alias("top"))
+    top = coefficients.join(top, "as_of").withColumn("period", F.date_from_unix_date((DAYS - 1 - F.pmod("top", F.lit(DAYS))).cast("int")))
+    rows = complete_rows(panel, metrics).select("ticker", "period", *metrics).join(F.broadcast(top), "period")  # one row per calendar period
+    tied = rows.withColumn("s", score_column(metrics)).where(rank == F.col("top"))
+    best = tied.groupBy("as_of", "period").agg(F.min(F.struct("ticker", "s")).alias("b"))
+    return best.select(F.col("as_of").alias("period"), F.col("b.ticker").alias("best_ticker"), F.col("b.s").alias("total_score"),
+                       F.col("period").alias("winner_period"))
 
 
 def best_rows(scored: DataFrame, key: str = "as_of") -> DataFrame:
@@ -284,6 +313,35 @@ def winner_transitions(scored: DataFrame) -> DataFrame:
         (F.col("total_score") - F.col("runner_up_score")).alias("margin"))
 
 
+def explain_winners(winners: DataFrame, panel: DataFrame, reported: DataFrame, coefficients: DataFrame, metrics: list[str]) -> DataFrame:
+    """One row per winner and metric: its value, what it contributed to the score, and whether a median stood in.
+
+    ``reported`` are the daily rows (ticker, date, metrics) before gaps were filled, and
+    ``coefficients`` has as_of, lo{j}, hi{j} and a ``weights`` array. Of the panel and the
+    daily rows only those of the winners, one for each period, go into the joins.
+    """
+    won = winners.select(F.col("period").alias("as_of"), F.col("best_ticker").alias("ticker"), F.col("winner_period").alias("period"))
+    rows = won.join(panel.select("ticker", "period", "date", *metrics), ["ticker", "period"]).join(coefficients, "as_of")
+    gaps = F.struct(*[F.col(m).isNull().alias(m) for m in metrics]).alias("gaps")
+    rows = rows.join(reported.select("ticker", "date", gaps), ["ticker", "date"], "left")
+    entries = []
+    for i, m in enumerate(metrics):
+        scaled, weight = z_column(m, F.col(m), F.col(f"lo{i}"), F.col(f"hi{i}")), F.col("weights")[i]
+        entries.append(F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), scaled.alias("scaled"), weight.alias("weight"),
+                                (weight * scaled).alias("contribution"), F.col(f"gaps.{m}").alias("filled")))
+    return rows.select(F.col("as_of"), "ticker", "period", F.explode(F.array(*entries)).alias("e")).select(
+        F.col("as_of").alias("period"), "e.metric", F.col("ticker").alias("best_ticker"), F.col("period").alias("winner_period"),
+        "e.value", "e.scaled", "e.weight", "e.contribution", "e.filled")
+
+
+def weight_changes(weights: DataFrame) -> DataFrame:
+    """Each metric's weight per period next to the one before, from rows (as_of, metric, weight)."""
+    w = Window.partitionBy("metric").orderBy("as_of")  # one row per calendar period
+    before = weights.select(F.col("as_of").alias("period"), "metric", "weight", F.lag("as_of").over(w).alias("previous_period"),
+                            F.lag("weight").over(w).alias("previous_weight"))
+    return before.withColumn("change", F.round(F.col("weight") - F.col("previous_weight"), 3))
+
+
 def expanding_scale(panel: DataFrame, metrics: Iterable[str] = METRICS) -> DataFrame:
     """Every row of every H(t), scaled with H(t)'s own minima and maxima."""
     metrics = list(metrics)

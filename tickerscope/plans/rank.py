@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerscope.config import DEFAULT, Settings
 from tickerscope.functions.columns import period_label
 from tickerscope.operators import scoring, sectors
-from tickerscope.plans.prepare import _daily_key, panel_table
+from tickerscope.plans.prepare import _daily_key, features_table, panel_table
 from tickerscope.plans.stages import stage
 from tickerscope.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def winners(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
 
     def build() -> DataFrame:
         coef, metrics = period_solution(spark, base_dir, settings, fixed, equal)
-        return scoring.best_rows(scoring.scored_history(panel, metrics, coef))
+        return scoring.best_of_history(panel, metrics, coef)
 
     return stage(spark, "winners", key, build)
 
@@ -67,6 +67,18 @@ def winner_transitions(spark: SparkSession, base_dir: str, settings: Settings =
     return scoring.winner_transitions(scoring.scored_history(panel_table(spark, base_dir, settings), metrics, coef))
 
 
+def weight_stability(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per period and metric, the fitted weight and how much it moved from the period before."""
+    return scoring.weight_changes(fit_weights(spark, base_dir, settings))
+
+
+def winner_explanation(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per period and metric, what the metric contributed to the winner's score, and whether the stock reported it."""
+    coef, metrics = period_solution(spark, base_dir, settings)
+    return scoring.explain_winners(winners(spark, base_dir, settings), panel_table(spark, base_dir, settings),
+                                   features_table(spark, base_dir, settings), coef, metrics)
+
+
 def sector_relative_screen(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Score and rank of each panel row among the stocks of its own sector in the same period."""
     return sectors.rank_in_sector(panel_table(spark, base_dir, settings), read_table(spark, base_dir, "sector_history"))

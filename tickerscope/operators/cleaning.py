@@ -26,11 +26,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerscope.config import CRORE
+from tickerscope.sources import store
 
 BUCKETS = 1024
 FINAL_ROW_LIMIT = 50_000
@@ -200,6 +201,29 @@ def _rank_pass(df: DataFrame, cols: list[str], searches: list[dict]) -> None:
         sr["value"] = values[intervals[(sr["col"], sr["lo"], sr["hi"])]][int(sr["rank"] - sr["below"])]
 
 
+def grouped_medians(df: DataFrame, group: str, cols: list[str]) -> DataFrame:
+    """(group, median_<column>...): the exact median of each column within each group, NULL without values.
+
+    Distinct values are counted, ordered over all partitions and numbered from the counts
+    of the partitions before, so no task holds a group. ``df`` should be a stored table.
+    """
+    spark, of = df.sparkSession, [group, "c"]
+    long = df.select(group, *[_double(c).alias(c) for c in cols]).unpivot([group], cols, "c", "v").where("v IS NOT NULL")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = long.groupBy(*of, "v").agg(F.count("*").alias("n")).repartitionByRange(parts, *of, "v").withColumn("part", F.spark_partition_id())
+    ordered = store.materialize(ordered, store.fresh_dir(spark, "medians"))
+    sizes = ordered.groupBy(*of, "part").agg(F.sum("n").alias("own"))  # one row per column, group and partition it lies in
+    before = Window.partitionBy(*of).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(*of, "part", F.coalesce(F.sum("own").over(before), F.lit(0)).alias("before"), F.sum("own").over(Window.partitionBy(*of)).alias("all"))
+    within = Window.partitionBy(*of, "part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ordered.join(sizes, [*of, "part"]).withColumn("end", F.col("before") + F.sum("n").over(within))
+    # The places of the two middle values; for an odd number of rows they are one.
+    middle = placed.where((F.col("end") > F.floor((F.col("all") - 1) / 2)) & (F.col("end") - F.col("n") <= F.floor(F.col("all") / 2)))
+    medians = middle.groupBy(*of).agg(((F.min("v") + F.max("v")) / 2).alias("median"))
+    return df.select(group).distinct().join(medians.groupBy(group).pivot("c", cols).agg(F.first("median")), group, "left").select(
+        group, *[F.col(c).alias(f"median_{c}") for c in cols])
+
+
 def impute_with(df: DataFrame, fills: dict[str, float | None], as_double: Iterable[str]) -> DataFrame:
     """Cast ``as_double`` columns to double and fill their NULLs from ``fills``."""
     convert = set(as_double)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerscope.config import CRORE
@@ -40,11 +40,7 @@ def ratio_columns() -> list:
 
 
 def with_fundamentals(bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """Bars left-joined with their ticker's fundamentals.
-
-    Fundamentals hold one row per ticker, bounded by the universe, and are
-    broadcast after a size check, so the bars are never shuffled for this join.
-    """
+    """Bars left-joined with their ticker's fundamentals, one row per ticker."""
     f = fundamentals.drop("fetched_at")
     return bars.join(f, "ticker", "left")
 
@@ -70,6 +66,12 @@ def band_changes(valued: DataFrame, band_min: float, band_max: float) -> DataFra
         "ticker", "date", F.when(F.col("_in"), "entered").otherwise("left").alias("event"), "market_cap_crore")
 
 
+def unusable_record() -> Column:
+    """Why a ticker's vendor record cannot be used, NULL if it can."""
+    return F.when((F.col("total_revenue") == 0) & F.col("snapshot_market_cap").isNotNull(), F.lit("zero_revenue")).when(
+        (F.col("earnings_growth") > 0) & F.col("trailing_eps").isNull(), F.lit("growth_without_eps"))
+
+
 def rejected_tickers(universe: DataFrame, bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """Universe tickers that enrichment skips, with the first reason that applies.
 
@@ -80,9 +82,5 @@ def rejected_tickers(universe: DataFrame, bars: DataFrame, fundamentals: DataFra
     landed = bars.select("ticker").distinct().withColumn("_landed", F.lit(True))
     f = fundamentals.select("ticker", "total_revenue", "snapshot_market_cap", "earnings_growth", "trailing_eps")
     j = universe.select("ticker").join(f, "ticker", "left").join(landed, "ticker", "left")
-    reason = (
-        F.when((F.col("total_revenue") == 0) & F.col("snapshot_market_cap").isNotNull(), F.lit("zero_revenue"))
-        .when((F.col("earnings_growth") > 0) & F.col("trailing_eps").isNull(), F.lit("growth_without_eps"))
-        .when(F.col("_landed").isNull(), F.lit("no_bars"))
-    )
+    reason = F.coalesce(unusable_record(), F.when(F.col("_landed").isNull(), F.lit("no_bars")))
     return j.select("ticker", reason.alias("reason")).where(F.col("reason").isNotNull())

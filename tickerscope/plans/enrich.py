@@ -49,7 +49,7 @@ def enrich(bars: DataFrame, fundamentals: DataFrame, market_returns: DataFrame)
 
     ``market_returns`` are (date, returns) of the benchmark over its own series.
     The windows run over the bar columns only; the ticker's fundamentals (one
-    row per ticker, broadcast after a size check) are attached afterwards, so
+    row per ticker) are attached afterwards, so
     the shuffle and the window buffers never carry the attribute columns, and
     the join keeps the rows partitioned by ticker for the per-ticker write.
     """

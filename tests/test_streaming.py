@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 import os
+import random
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -45,6 +47,48 @@ def test_stream_features_and_monthly_follow_restatements(spark, sf001):
     assert feats.exceptAll(want).count() == 0 and want.exceptAll(feats).count() == 0
 
 
+def _months_written(folder):
+    """(month, bucket) folders with the names of their files."""
+    return {str(p.relative_to(folder)): sorted(f.name for f in p.glob("*.parquet")) for p in Path(folder).glob("month=*/bucket=*")}
+
+
+def test_a_new_day_leaves_earlier_months_alone(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/daily_bars.parquet")
+    last_day = raw.agg(F.max("date")).first()[0]
+    landing = tempfile.mkdtemp(prefix="landing-")
+    base = os.path.join(landing, "daily_bars.parquet")
+    raw.where(F.col("date") < last_day).coalesce(1).write.mode("append").parquet(base)
+    tables = {name: tempfile.mkdtemp(prefix="daily-") for name in ("features", "monthly")}
+    run = {"features": jobs.stream_daily_features, "monthly": jobs.stream_period_last}
+    for name, table in tables.items():
+        run[name](spark, landing, table)
+    before = {name: [_months_written(f"{t}/bars/rows"), _months_written(f"{t}/{name}")] for name, t in tables.items()}
+    raw.where(F.col("date") == last_day).coalesce(1).write.mode("append").parquet(base)
+    current = bars_src.scan_bars(raw)
+    want = {"features": jobs.features_of(current), "monthly": jobs.resample_last(current, "M", jobs.PERIOD_COLUMNS)}
+    for name, table in tables.items():
+        got = run[name](spark, landing, table)
+        assert got.exceptAll(want[name]).count() == 0 and want[name].exceptAll(got).count() == 0
+        for old, folder in zip(before[name], ("bars/rows", name)):
+            new = _months_written(f"{table}/{folder}")
+            changed = {part.split("/")[0] for part in old.keys() | new.keys() if old.get(part) != new.get(part)}
+            assert changed == {f"month={last_day.replace(day=1)}"} and len({p.split("/")[0] for p in old}) > 12
+
+
+def test_features_after_long_gaps_in_closes(spark):
+    """Closes are missing for longer than the frames reach back, also right before the changed day."""
+    rng = random.Random(5)
+    rows = [("A", dt.date(2020, 1, 1) + dt.timedelta(i), None if 100 < i < 350 or rng.random() < 0.1 else rng.uniform(5, 9)) for i in range(700)]
+    rows += [("B", dt.date(2021, 1, 1) + dt.timedelta(i), 3.0 + i % 7) for i in range(30)]
+    bars = spark.createDataFrame(rows, "ticker string, date date, close double")
+    for day in (0, 120, 330, 360, 560, 699):
+        since = dt.date(2020, 1, 1) + dt.timedelta(day)
+        changed = spark.createDataFrame([("A", since), ("B", dt.date(2021, 1, 29))], "ticker string, since date")
+        got = jobs.features_since(bars, changed)
+        want = jobs.features_of(bars).join(changed, "ticker").where("date >= since").drop("since")
+        assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_stream_fundamentals_keeps_newest(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     folder = os.path.join(landing, "info_snapshots.parquet")

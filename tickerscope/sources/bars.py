@@ -20,6 +20,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerscope.functions.columns import finite
 from tickerscope.sources import store
@@ -136,6 +137,40 @@ def stored_tickers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("ticker string").parquet(path).distinct()
 
 
+# ---------------------------------------------------------------------------
+# Tables split by month and ticker bucket
+
+# Part of the layout: tables written with another number cannot be read with this one.
+TICKER_BUCKETS = 64
+PARTITION = ["month", "bucket"]
+
+
+def with_partition(rows: DataFrame, date: str = "date") -> DataFrame:
+    """``rows`` with the month and the ticker bucket that they are stored under."""
+    return rows.withColumn("month", F.trunc(date, "month")).withColumn("bucket", F.pmod(F.xxhash64("ticker"), F.lit(TICKER_BUCKETS)).cast("int"))
+
+
+def read_by_month(spark: SparkSession, path: str, schema, parts: DataFrame | None = None, first_month=None) -> DataFrame:
+    """Rows of a table split by month and bucket, with these columns; of some partitions if ``parts`` (month, bucket) lists them.
+
+    There are no more partitions than buckets times calendar months, so their months are
+    read to the driver and the other months are never opened.
+    """
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField("month", T.DateType()), T.StructField("bucket", T.IntegerType())])).parquet(path)
+    if parts is not None:
+        months = [r[0] for r in parts.select("month").distinct().collect()]
+        df = df.where(F.col("month").isin(months)).join(F.broadcast(parts), PARTITION, "left_semi")
+    if first_month is not None:
+        df = df.where(F.col("month") >= F.lit(first_month))
+    return df.select(*schema.fieldNames())
+
+
+def write_by_month(rows: DataFrame, path: str, date: str = "date") -> None:
+    """Replace just the partitions that ``rows`` fall into; large ones are written by several tasks."""
+    placed = with_partition(rows, date).hint("rebalance", *PARTITION)
+    placed.write.partitionBy(*PARTITION).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # Current-bars table maintained by upserts
 
@@ -143,16 +178,17 @@ def stored_tickers(spark: SparkSession, path: str) -> DataFrame:
 class CurrentBarsTable:
     """A current-bars table kept up to date by merging deliveries.
 
-    Layout under ``path``: ``rows/`` (one row per (ticker, date), partitioned by
-    ticker), ``merged_batches/`` (what was merged of each batch: its row count and a
+    Layout under ``path``: ``rows/`` (one row per (ticker, date), split by month and
+    ticker bucket), ``merged_batches/`` (what was merged of each batch: its row count and a
     content hash) and, while a merge is applied, ``merges/<name>/`` with a complete copy
     of the new rows.
 
     Merging keeps the version with the latest (loaded_at, batch_id); that rule is
     associative, commutative and idempotent, so deliveries may be merged in any
-    order or grouping and merging one again changes nothing. A merge first writes
-    the merged rows of the touched tickers aside, with the list of batches last, then
-    replaces those tickers' partitions. A merge that stopped before its list was complete
+    order or grouping and merging one again changes nothing. A merge reads and rewrites
+    only the partitions that its bars fall into, so a day's delivery costs a month of
+    rows, not the history. It first writes the merged partitions aside, with the list of
+    batches last, then replaces them. A merge that stopped before its list was complete
     counts for nothing; one that stopped later is finished by :meth:`recover`.
     """
 
@@ -166,7 +202,7 @@ class CurrentBarsTable:
     def rows(self) -> DataFrame:
         if not store.exists(self.spark, self.rows_path):
             return self.spark.createDataFrame([], DAILY_BARS)
-        return read_by_ticker(self.spark, self.rows_path, DAILY_BARS)
+        return read_by_month(self.spark, self.rows_path, DAILY_BARS)
 
     def merged_batches(self) -> DataFrame:
         """(batch_id, rows, content) of everything merged so far; a batch that landed in parts has several rows."""
@@ -183,7 +219,7 @@ class CurrentBarsTable:
 
     def _apply(self, merge: str) -> None:
         staged = self.spark.read.schema(DAILY_BARS).parquet(f"{merge}/rows")
-        write_by_ticker(staged, self.rows_path, replace_tickers=True)
+        write_by_month(staged, self.rows_path)
         batches = self.spark.read.schema(_BATCHES).parquet(f"{merge}/batches")
         batches.write.mode("append").parquet(self.batches_path)
         batches.limit(0).write.mode("overwrite").parquet(f"{merge}/done")
@@ -207,9 +243,10 @@ class CurrentBarsTable:
         if fresh.isEmpty():
             store.remove_own(self.spark, merge)
             return False
-        touched = fresh.select("ticker").distinct()
-        existing = self.rows().join(touched, "ticker", "left_semi")
-        latest_versions(existing.unionByName(fresh)).write.parquet(f"{merge}/rows")
+        if store.exists(self.spark, self.rows_path):
+            touched = with_partition(fresh).select(*PARTITION).distinct()
+            fresh = fresh.unionByName(read_by_month(self.spark, self.rows_path, DAILY_BARS, touched))
+        latest_versions(fresh).write.parquet(f"{merge}/rows")
         batches.write.parquet(f"{merge}/batches")
         self._apply(merge)
         store.remove_own(self.spark, merge)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
 from tickerscope.config import DEFAULT, Settings
@@ -17,6 +18,8 @@ from tickerscope.sources import store
 from tickerscope.sources.tables import DAILY_BARS, INFO_SNAPSHOTS, table_path
 
 FEATURE_SCHEMA = "ticker string, date date, close double, returns double, volatility double, ma_50 double, ma_200 double"
+PERIOD_SCHEMA = ("ticker string, period date, last_date date, close double, volume bigint, earnings double, "
+                 "revenue double, avg_earnings_growth double")
 PERIOD_COLUMNS = ["close", "volume", "earnings", "revenue", "avg_earnings_growth"]
 
 
@@ -44,14 +47,34 @@ def features_of(rows: DataFrame) -> DataFrame:
     return df.select("ticker", "date", "close", "returns", "volatility", "ma_50", "ma_200")
 
 
+# Rows before a changed day that its features read: 199 for the longest average, and one that carries the last close.
+CONTEXT_ROWS = 200
+
+
+def features_since(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """:func:`features_of` the rows from each ticker's day ``since`` on; ``changed`` lists the tickers (ticker, since).
+
+    Of the earlier rows only the last ``CONTEXT_ROWS`` go through the windows. The first of
+    them lies outside every average, so it can hold the last close known until then.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    older = F.count_if(F.col("date") < F.col("since")).over(Window.partitionBy("ticker"))
+    rows = rows.select("ticker", "date", "close").join(changed, "ticker").select(
+        "*", (F.row_number().over(w) - older + CONTEXT_ROWS).alias("_place"),
+        F.last("close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_carried"))
+    close = F.when(F.col("_place") == 1, F.col("_carried")).otherwise(F.col("close"))
+    near = rows.where("_place >= 1").select("ticker", "date", close.alias("close"))
+    return features_of(near).join(changed, "ticker").where("date >= since").drop("since")
+
+
 class StreamingBars:
     """Current bars and tables derived from them, kept up to date from a bar stream.
 
     ``table_dir`` holds the current-bars table (``bars/``), the rolling features
-    (``features/``) and the monthly resample (``monthly/``); the last two are
-    partitioned by ticker and recomputed only for the tickers a micro-batch
-    touched, because a late or restated bar changes every later row whose frame
-    includes it.
+    (``features/``) and the monthly resample (``monthly/``), all split by month and
+    ticker bucket. A micro-batch replaces the features of its tickers from their earliest
+    changed day on, because a late or restated bar changes later rows whose frames
+    include it, and the monthly rows of the months it touches. Earlier months stay as they are.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str, features: bool = False, monthly: bool = False):
@@ -62,24 +85,39 @@ class StreamingBars:
         self.monthly = monthly
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
-        touched = batch.select("ticker").distinct()
         if not self.table.merge(batch, skip_merged=False):
             return
-        rows = self.table.rows().join(touched, "ticker", "left_semi")
         if self.features:
-            bars_src.write_by_ticker(features_of(rows), f"{self.dir}/features")
+            changed = batch.groupBy("ticker").agg(F.min("date").alias("since"))
+            fresh = features_since(self.table.rows(), changed)
+            self._replace("features", FEATURE_SCHEMA, fresh, changed, F.col("date") >= F.col("since"), "date")
         if self.monthly:
-            bars_src.write_by_ticker(resample_last(rows, "M", PERIOD_COLUMNS), f"{self.dir}/monthly")
+            months = batch.select("ticker", F.trunc("date", "month").alias("since")).distinct()
+            parts = bars_src.with_partition(months, "since").select(*bars_src.PARTITION).distinct()
+            rows = bars_src.read_by_month(self.spark, self.table.rows_path, DAILY_BARS, parts)
+            fresh = resample_last(rows, "M", PERIOD_COLUMNS).join(months.withColumnRenamed("since", "period"), ["ticker", "period"], "left_semi")
+            self._replace("monthly", PERIOD_SCHEMA, fresh, months, F.col("period") == F.col("since"), "period")
+
+    def _replace(self, what: str, schema: str, fresh: DataFrame, changed: DataFrame, outdated: Column, date: str) -> None:
+        """Put ``fresh`` in the place of the stored rows that ``changed`` (ticker, since) makes ``outdated``."""
+        path, schema = f"{self.dir}/{what}", _parse_datatype_string(schema)
+        fresh = store.materialize(fresh.select(*schema.fieldNames()), store.fresh_dir(self.spark, f"stream-{what}"))
+        if store.exists(self.spark, path):
+            parts = bars_src.with_partition(fresh, date).select(*bars_src.PARTITION).distinct()
+            stored = bars_src.read_by_month(self.spark, path, schema, parts).alias("s")
+            kept = stored.join(changed.alias("c"), (F.col("s.ticker") == F.col("c.ticker")) & outdated, "left_anti")
+            # Spark cannot overwrite what it reads, so the partitions are put together aside.
+            fresh = store.materialize(fresh.unionByName(kept), store.fresh_dir(self.spark, f"stream-{what}"))
+        bars_src.write_by_month(fresh, path, date)
 
     def run(self, stream: DataFrame) -> None:
         _run(stream, self.apply, f"{self.dir}/_checkpoint")
 
-    def read(self, what: str, schema) -> DataFrame:
+    def read(self, what: str, schema: str) -> DataFrame:
         path = f"{self.dir}/{what}"
         if not store.exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        st = _parse_datatype_string(schema) if isinstance(schema, str) else schema
-        return bars_src.read_by_ticker(self.spark, path, st)
+        return bars_src.read_by_month(self.spark, path, _parse_datatype_string(schema))
 
 
 class LatestSnapshots:
@@ -140,9 +178,7 @@ def stream_period_last(spark: SparkSession, base_dir: str, table_dir: str | None
     """Each ticker's last known values per calendar month, updated as bars arrive."""
     job = StreamingBars(spark, table_dir or store.fresh_dir(spark, "stream_monthly"), monthly=True)
     job.run(landed_stream(spark, base_dir, "daily_bars", DAILY_BARS, files_per_batch))
-    schema = ("ticker string, period date, last_date date, close double, volume bigint, earnings double, "
-              "revenue double, avg_earnings_growth double")
-    return job.read("monthly", schema)
+    return job.read("monthly", PERIOD_SCHEMA)
 
 
 def stream_latest_fundamentals(spark: SparkSession, base_dir: str, table_dir: str | None = None,

@@ -13,9 +13,10 @@ from functools import reduce
 from math import inf, log
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,11 +105,41 @@ def fit(rows: DataFrame, names: list[str], seed: int = 0) -> Model:
     if not rules:
         share = rows.agg(F.avg("label")).first()[0]
         return Model((), log(share / (1 - share)))
-    marks = F.array(*[r.column(F.col).cast("double") for r in rules])
-    fitted = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=100).fit(
-        rows.select("label", array_to_vector(marks).alias("features")))
-    kept = tuple(Rule(r.limits, float(w)) for r, w in zip(rules, fitted.coefficients) if w)
-    return Model(kept, float(fitted.intercept))
+    # Rows that keep the same rules count as one, so a single task has few of them to fit.
+    marks = F.array(*[r.column(F.col) for r in rules])
+    patterns = rows.groupBy("label", marks.alias("marks")).agg(F.count("*").alias("n"))
+
+    def weigh(own: pd.DataFrame) -> pd.DataFrame:
+        weights, offset = lasso(np.stack(own["marks"]), own["label"].to_numpy(), own["n"].to_numpy(), PENALTY)
+        return pd.DataFrame({"weights": [weights], "offset": [offset]})
+
+    fitted = patterns.groupBy().applyInPandas(weigh, "weights array<double>, offset double").first()
+    return Model(tuple(Rule(r.limits, w) for r, w in zip(rules, fitted["weights"]) if w), fitted["offset"])
+
+
+def lasso(marks: np.ndarray, label: np.ndarray, n: np.ndarray, penalty: float, steps: int = 5000) -> tuple[np.ndarray, float]:
+    """Weights and offset of a logistic model with an absolute penalty on the weights.
+
+    ``marks`` has a row for each pattern, with its ``label`` and how many rows have it. The
+    accelerated proximal gradient method (Beck and Teboulle, 2009), started anew when it overshoots.
+    """
+    x, share = np.column_stack([marks, np.ones(len(marks))]).astype(float), n / n.sum()
+    step = 4 / np.linalg.eigvalsh(x.T * share @ x)[-1]
+    shrink = np.append(np.full(x.shape[1] - 1, penalty * step), 0.0)
+    w = ahead = np.zeros(x.shape[1])
+    speed = 1.0
+    for _ in range(steps):
+        slope = x.T @ (share * (1 / (1 + np.exp(-x @ ahead)) - label))
+        moved = ahead - step * slope
+        new = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+        if (ahead - new) @ (new - w) > 0:
+            speed = 1.0
+        faster = (1 + np.sqrt(1 + 4 * speed * speed)) / 2
+        ahead, change = new + (speed - 1) / faster * (new - w), np.abs(new - w).max()
+        w, speed = new, faster
+        if change < 1e-6:
+            break
+    return w[:-1], float(w[-1])
 
 
 def train(documents: DataFrame, labels: DataFrame) -> Model:

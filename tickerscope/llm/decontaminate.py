@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerscope.llm import words
+from tickerscope.llm.heavy import own_columns
 
 RADIUS = 23
 BLOCKS = 4
@@ -167,6 +168,6 @@ def _one_pass(documents: DataFrame, items: Items, threshold: float, radius: int)
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+    """The documents that hold no benchmark item, with all their columns. Rows without doc_id stay."""
     found = find_passages(documents, benchmark, threshold).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(found, "doc_id", "left_anti").select(*own_columns(documents))

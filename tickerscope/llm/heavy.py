@@ -1,13 +1,18 @@
-"""Joins in which a few keys may hold most of the rows."""
+"""Joins in which a few keys may hold most of the rows, or that keep columns of any name."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHARE = 1000
 
 
+def own_columns(rows: DataFrame) -> list[Column]:
+    """All columns of ``rows``, whatever characters their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` with the columns of ``table``; rows without an entry there get nulls.
 

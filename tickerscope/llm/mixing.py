@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerscope.llm.heavy import own_columns
 from tickerscope.sources import store
 
 SLICES = 4096
@@ -95,7 +96,11 @@ def _uniform(key: Column) -> Column:
 
 
 def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3, seed: int = 0) -> DataFrame:
-    """The mixed documents with all their columns, each repeated as often as it is taken."""
-    taken = copies(documents, weights, most, seed).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    rows = documents.join(taken, "doc_id")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies").cast("long")))).select(documents.columns)
+    """The mixed documents with all their columns, each repeated as often as it is taken.
+
+    Rows without doc_id are left out. Rows that share a doc_id are all taken equally often.
+    """
+    taken = copies(documents, weights, most, seed).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    whole = documents.select("doc_id", F.struct(*own_columns(documents)).alias("row"))
+    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return whole.join(taken, "doc_id").select("row", repeated).select("row.*")

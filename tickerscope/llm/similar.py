@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tickerscope.llm import words
 from tickerscope.llm.components import connected_components
+from tickerscope.llm.heavy import own_columns
 from tickerscope.sources import store
 
 KEYS = 24
@@ -191,6 +192,9 @@ def _remaining(tiles: DataFrame, found: DataFrame, sets: DataFrame, percent: int
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates (that with the smallest id), with all its columns."""
-    keep = near_duplicates(documents, percent).where("doc_id = component_id").select("doc_id")
-    return documents.join(keep, "doc_id", "left_semi").select(documents.columns)
+    """One document of each group of near duplicates (that with the smallest id), with all its columns.
+
+    Rows without doc_id stay, as do all rows of one doc_id.
+    """
+    other = near_duplicates(documents, percent).where("doc_id <> component_id").select("doc_id")
+    return documents.join(other, "doc_id", "left_anti").select(*own_columns(documents))

@@ -27,3 +27,17 @@ def resample_last(df: DataFrame, periodicity: str, columns: Iterable[str], date_
         .agg(*aggs)
         .select("ticker", "period", date_name, *cols)
     )
+
+
+def resample_filled(df: DataFrame, periodicity: str, gaps: Iterable[str]) -> DataFrame:
+    """:func:`resample_last` of all columns for rows in which only the columns ``gaps`` may be NULL.
+
+    The other columns all have their last value on the period's last day, so that day's row
+    is taken whole. Only dates and the few columns with gaps are aggregated; the wide rows
+    are neither sorted nor aggregated, and not even shuffled while the last days are few
+    enough to broadcast.
+    """
+    gaps = list(gaps)
+    last = resample_last(df.select("ticker", "date", *gaps), periodicity, gaps, date_name="date")
+    whole = df.drop(*gaps).join(last, ["ticker", "date"])
+    return whole.select("ticker", "period", "date", *[c for c in df.columns if c not in ("ticker", "date")])

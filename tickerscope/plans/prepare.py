@@ -18,7 +18,7 @@ from tickerscope.config import DEFAULT, Settings
 from tickerscope.functions.columns import ratio
 from tickerscope.operators import cleaning
 from tickerscope.operators import timeseries as ts
-from tickerscope.operators.resample import resample_last
+from tickerscope.operators.resample import resample_filled, resample_last
 from tickerscope.plans import enrich, ingest
 from tickerscope.plans.stages import remember, stage
 from tickerscope.sources import manifest as manifest_src
@@ -110,9 +110,11 @@ def daily_table(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT
 
 
 def build_panel(daily: DataFrame, periodicity: str) -> DataFrame:
-    """One row per (ticker, period): each column's last non-null value; ``date`` = latest day."""
-    cols = [c for c in daily.columns if c not in ("ticker", "date")]
-    return resample_last(daily, periodicity, cols, date_name="date")
+    """One row per (ticker, period): each column's last non-null value; ``date`` = latest day.
+
+    Medians have filled every numeric column of the daily table, so only text can be missing.
+    """
+    return resample_filled(daily, periodicity, [f.name for f in daily.schema if f.dataType.typeName() == "string" and f.name != "ticker"])
 
 
 def panel_table(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -141,7 +141,7 @@ def stored_tickers(spark: SparkSession, path: str) -> DataFrame:
 # Tables split by month and ticker bucket
 
 # Part of the layout: tables written with another number cannot be read with this one.
-TICKER_BUCKETS = 64
+TICKER_BUCKETS = 8
 PARTITION = ["month", "bucket"]
 
 

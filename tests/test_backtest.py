@@ -41,6 +41,15 @@ def test_grouped_medians(spark):
     assert {tuple(r) for r in found} == {(g, middle(g, 1), middle(g, 2), None) for g in range(3)}
 
 
+def test_span_medians(spark):
+    """Rows hold for spans of months and may count several times."""
+    values = [(("a", "b")[i % 2], None if i % 9 == 4 else (i * 37 % 23 - 9) / 4 * 10.0 ** (i % 4), i % 3 + 1, i % 7, i % 7 + i % 4) for i in range(200)]
+    frame = spark.createDataFrame(values, "c string, v double, n bigint, from_month int, until_month int")
+    held = lambda c, month: [v for k, v, n, first, last in values if k == c and v is not None and first <= month <= last for _ in range(n)]
+    got = {(r["c"], r["month"]): r["median"] for r in cleaning.span_medians(frame).collect()}
+    assert got == {(c, m): pytest.approx(statistics.median(held(c, m))) for c in "ab" for m in range(10) if held(c, m)}
+
+
 def test_rank_correlation_with_ties(spark):
     rows = spark.createDataFrame([(D(2024, 1, 1), x, 5.0, y) for x, y in ((1.0, 0.1), (2.0, 0.2), (2.0, 0.3), (None, 9.0), (7.0, None))],
                                  "period date, market_cap double, pe_ratio double, next_return double")

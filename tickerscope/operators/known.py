@@ -1,9 +1,9 @@
 """What was known at the end of each past month.
 
 Deliveries and vendor records hold from their landing until a later one for the same key
-replaces them. Here each one is repeated for the months at whose end it is the latest
-that had landed, so any job can run for all past months at once by adding ``as_of`` to
-its keys. A row is repeated at most once for each calendar month.
+replaces them. Most hold for years, so a row is kept once, with the span of months at
+whose end it is the latest that had landed, and is repeated for single months only where
+few rows are left.
 """
 
 from __future__ import annotations
@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerscope.functions.columns import ratio, round9
+from tickerscope.functions.udfs import ship_by_value
+from tickerscope.operators import known_series
+
+ship_by_value(known_series)
 
 DAY_MICROS = 86_400_000_000
 
@@ -21,17 +25,48 @@ def month_of(moment: Column) -> Column:
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(moment) / DAY_MICROS).cast("int")), "month")
 
 
-def each_month_known(rows: DataFrame, keys: list[str], order: list[str], known_in: Column, first, last) -> DataFrame:
-    """``rows`` once for each month (``as_of``) from ``first`` to ``last`` at whose end they are the latest known of their key.
+def month_number(day: Column) -> Column:
+    """Months since the year 0 of a day's calendar month."""
+    return (F.year(day) * 12 + F.month(day) - 1).cast("int")
+
+
+def month_start(number: Column) -> Column:
+    """First day of the month with this :func:`month_number`."""
+    return F.add_months(F.lit("0001-01-01").cast("date"), number - 12)
 
-    ``known_in`` is the month from which a row is known; it must not fall along ``order``.
+
+def spans_known(rows: DataFrame, keys: list[str], order: list[str], known_in: Column, first, last) -> DataFrame:
+    """``rows`` with the months (``from_month`` to ``until_month``) at whose end they are the latest known of their key.
+
+    Rows without such a month from ``first`` to ``last`` are left out. ``known_in`` is the
+    month from which a row is known; it must not fall along ``order``.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    replaced = F.add_months(F.lead("_from").over(w), -1)
-    spans = rows.withColumn("_from", known_in).withColumn("_until", F.least(replaced, F.lit(last)))
-    spans = spans.withColumn("_from", F.greatest("_from", F.lit(first))).where("_from <= _until")
-    months = F.sequence("_from", "_until", F.expr("interval 1 month"))
-    return spans.withColumn("as_of", F.explode(months)).drop("_from", "_until")
+    spans = rows.withColumn("from_month", month_number(known_in))
+    spans = spans.withColumn("until_month", F.least(F.lead("from_month").over(w) - 1, month_number(F.lit(last))))
+    return spans.withColumn("from_month", F.greatest("from_month", month_number(F.lit(first)))).where("from_month <= until_month")
+
+
+def each_month(spans: DataFrame) -> DataFrame:
+    """Rows with spans of months once for each month (``as_of``)."""
+    months = F.explode(F.sequence("from_month", "until_month"))
+    return spans.withColumn("as_of", months).withColumn("as_of", month_start(F.col("as_of"))).drop("from_month", "until_month")
+
+
+def each_month_known(rows: DataFrame, keys: list[str], order: list[str], known_in: Column, first, last) -> DataFrame:
+    """``rows`` once for each month (``as_of``) from ``first`` to ``last`` at whose end they are the latest known of their key."""
+    return each_month(spans_known(rows, keys, order, known_in, first, last))
+
+
+def series_as_known(bars: DataFrame) -> DataFrame:
+    """Volatility and revenue trend of each ticker's bars as known in each month; see :func:`known_series.series_as_known`.
+
+    ``bars`` has ticker, date, close, revenue, avg_earnings_growth and spans of months. A
+    group holds one ticker's bars: a row for each trading day and restatement.
+    """
+    read = bars.select("ticker", F.unix_date("date").alias("date"), "close", "revenue", "avg_earnings_growth", "from_month", "until_month")
+    found = read.groupBy("ticker").applyInPandas(known_series.series_as_known, known_series.SERIES)
+    return found.withColumn("date", F.date_from_unix_date("date"))
 
 
 def next_month_returns(closes: DataFrame, wanted: DataFrame, key: str = "ticker") -> DataFrame:

@@ -50,6 +50,22 @@ def test_span_medians(spark):
     assert got == {(c, m): pytest.approx(statistics.median(held(c, m))) for c in "ab" for m in range(10) if held(c, m)}
 
 
+def test_days_are_kept_once_for_all_months_in_which_they_hold(spark):
+    """One day of 200 is restated in the sixth of ten months: only the volatilities that read it get another row."""
+    days = [("A", D(2024, 1, 1) + dt.timedelta(i), 10.0 + i * i % 7, float(i), None, 1 + i // 50, 5 if i == 100 else 10) for i in range(200)]
+    days.append(("A", days[100][1], 50.0, 100.0, None, 6, 10))
+    frame = spark.createDataFrame(days, "ticker string, date date, close double, revenue double, avg_earnings_growth double, from_month int, until_month int")
+    found = known.series_as_known(frame).collect()
+    daily, monthly = [r for r in found if r["rows"] is None], {r["from_month"]: r for r in found if r["rows"] is not None}
+    assert len(daily) == 200 + 21
+    assert {m: r["rows"] for m, r in monthly.items()} == {m: min(m * 50, 200) for m in range(1, 11)}
+    assert all(r["revenue_trend"] == pytest.approx(1.0) for r in monthly.values())
+    closes = {r[1]: r[2] for r in days}  # the restated close comes last
+    last = [closes[d] for d in sorted(closes)][90:111]
+    row = next(r for r in daily if r["date"] == days[110][1] and r["until_month"] == 10)
+    assert row["volatility"] == pytest.approx(statistics.stdev(b / a - 1 for a, b in zip(last, last[1:])))
+
+
 def test_rank_correlation_with_ties(spark):
     rows = spark.createDataFrame([(D(2024, 1, 1), x, 5.0, y) for x, y in ((1.0, 0.1), (2.0, 0.2), (2.0, 0.3), (None, 9.0), (7.0, None))],
                                  "period date, market_cap double, pe_ratio double, next_return double")

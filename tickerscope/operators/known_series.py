@@ -23,10 +23,10 @@ def volatility(close: np.ndarray) -> np.ndarray:
     with np.errstate(all="ignore"):
         change = carried[1:] / carried[:-1]
         change = np.where(np.isfinite(change), change, np.nan) - 1
-        frames = [change[k:n - RETURNS + k] for k in reversed(range(RETURNS))]  # from the latest return to the oldest
-        mean = sum(frames[1:], frames[0]) / RETURNS
-        squares = [(f - mean) * (f - mean) for f in frames]
-        out[RETURNS:] = np.sqrt(sum(squares[1:], squares[0]) / (RETURNS - 1))
+        # One row for each place in the frame, from the latest return to the oldest.
+        frames = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(change, RETURNS).T[::-1])
+        apart = frames - frames.sum(axis=0) / RETURNS
+        out[RETURNS:] = np.sqrt((apart * apart).sum(axis=0) / (RETURNS - 1))
     return out
 
 

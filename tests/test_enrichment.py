@@ -55,6 +55,11 @@ def test_stopped_run_continues_where_it_was(spark, sf001, monkeypatch):
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, ingest.rejected_tickers(spark, sf001).collect()))
 
 
+def test_later_jobs_read_fewer_files_than_there_are_tickers(spark, sf001):
+    rows = enrich.enriched_rows(spark, sf001)
+    assert 0 < len(rows.inputFiles()) < rows.select("ticker").distinct().count()
+
+
 def test_large_runs_publish_in_several_groups():
     assert [enrich.group_count(n) for n in (0, 400_000, 50_000_000, 10**10)] == [0, 1, 5, enrich.MOST_GROUPS]
 

@@ -189,3 +189,13 @@ def test_resample_last_takes_last_value_per_column(spark):
         (D(2024, 8, 1), D(2024, 8, 7), 7.0, 1.0), (D(2024, 9, 1), D(2024, 9, 2), 1.0, None)]
     q = resample_last(df, "Q", ["x"]).orderBy("period").collect()
     assert [r.period for r in q] == [D(2024, 7, 1)]
+
+
+def test_approximate_medians_are_merged_apart_for_each_column(spark, monkeypatch):
+    """Grouped by column, the sketches of different columns meet in different tasks."""
+    frame = spark.range(0, 20_000, 1, 16).selectExpr("double(id * 7919 % 20000) a", "IF(id % 2 = 0, double(id), NULL) b", "double(NULL) c")
+    grouped, group = [], type(frame).groupBy
+    monkeypatch.setattr(type(frame), "groupBy", lambda self, *by: grouped.append(by) or group(self, *by))
+    got = cleaning.approx_medians(frame, ["a", "b", "c"])
+    assert ("c",) in grouped
+    assert abs(got["a"] - 10_000) <= 200 and abs(got["b"] - 10_000) <= 200 and got["b"] % 2 == 0 and got["c"] is None

@@ -157,3 +157,12 @@ def test_schema_check_rejects_missing_columns(spark):
 
     with pytest.raises(ValueError, match="lacks columns"):
         check_schema(spark.createDataFrame([(1,)], "line_no bigint"), "symbols")
+
+
+def test_validate_bars_repeats_no_row_for_what_it_counts(spark):
+    rows = [bar("A", D(2024, 1, 1), 5.0, 1, TS(2024, 1, 1)), bar("A", D(2024, 1, 1), 5.0, 2, TS(2024, 1, 2), volume=7),
+            bar("A", D(2024, 1, 2), float("nan"), 1, TS(2024, 1, 9)), bar("A", D(2024, 1, 2), float("nan"), 1, TS(2024, 1, 9))]
+    report = bars_src.validate_bars(spark.createDataFrame(rows, DAILY_BARS))
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+    r = report.first()
+    assert (r.raw_rows, r.repeated_rows, r.bar_days, r.redelivered_days, r.revised_days, r.late_rows, r.bad_close_days) == (4, 1, 2, 1, 1, 2, 1)

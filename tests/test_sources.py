@@ -166,3 +166,12 @@ def test_validate_bars_repeats_no_row_for_what_it_counts(spark):
     assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
     r = report.first()
     assert (r.raw_rows, r.repeated_rows, r.bar_days, r.redelivered_days, r.revised_days, r.late_rows, r.bad_close_days) == (4, 1, 2, 1, 1, 2, 1)
+
+
+def test_first_merge_picks_the_versions_once(spark, monkeypatch):
+    pick, calls = bars_src.latest_versions, []
+    monkeypatch.setattr(bars_src, "latest_versions", lambda rows: calls.append(1) or pick(rows))
+    table = bars_src.CurrentBarsTable(spark, store.fresh_dir(spark, "test_first"))
+    rows = [bar("A", D(2024, 1, 1), 5.0, 1, TS(2024, 1, 1)), bar("A", D(2024, 1, 1), 6.0, 2, TS(2024, 1, 2))]
+    assert table.merge(spark.createDataFrame(rows, DAILY_BARS)) and len(calls) == 1
+    assert [r.close for r in table.rows().collect()] == [6.0]

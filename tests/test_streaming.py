@@ -127,3 +127,10 @@ def test_band_change_stream_follows_late_bars_and_newer_snapshots(spark, sf001):
     current = valuation_ratios(bars_src.scan_bars(bars), fund_src.parse_fundamentals(snapshots))
     want = band_changes(current, 500, 1000)
     assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_first_features_are_written_once(spark, sf001, monkeypatch):
+    new, labels = jobs.store.fresh_dir, []
+    monkeypatch.setattr(jobs.store, "fresh_dir", lambda session, label: labels.append(label) or new(session, label))
+    assert jobs.stream_daily_features(spark, sf001).count() > 0
+    assert "stream-features" not in labels

@@ -101,8 +101,9 @@ class StreamingBars:
     def _replace(self, what: str, schema: str, fresh: DataFrame, changed: DataFrame, outdated: Column, date: str) -> None:
         """Put ``fresh`` in the place of the stored rows that ``changed`` (ticker, since) makes ``outdated``."""
         path, schema = f"{self.dir}/{what}", _parse_datatype_string(schema)
-        fresh = store.materialize(fresh.select(*schema.fieldNames()), store.fresh_dir(self.spark, f"stream-{what}"))
+        fresh = fresh.select(*schema.fieldNames())
         if store.exists(self.spark, path):
+            fresh = store.materialize(fresh, store.fresh_dir(self.spark, f"stream-{what}"))
             parts = bars_src.with_partition(fresh, date).select(*bars_src.PARTITION).distinct()
             stored = bars_src.read_by_month(self.spark, path, schema, parts).alias("s")
             kept = stored.join(changed.alias("c"), (F.col("s.ticker") == F.col("c.ticker")) & outdated, "left_anti")

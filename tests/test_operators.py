@@ -147,6 +147,22 @@ def test_exact_medians_match_numpy(spark, monkeypatch):
     assert cleaning.exact_medians(df, list("abcd"), cleaning.profile(df)) == pytest.approx(expected)
 
 
+def test_exact_medians_count_repeated_rows_once(spark, monkeypatch):
+    rnd = random.Random(8)
+    attributes = [(rnd.choice([None, rnd.gauss(0, 9)]), float(rnd.randint(-2, 2)), rnd.choice([None, "x"])) for _ in range(40)]
+    rows = [(rnd.random(), *a) for a in attributes for _ in range(rnd.randint(1, 60))]
+    df = spark.createDataFrame(rows, "own double, a double, b double, text string")
+    known = cleaning.profile(df, ["a", "b", "text"])
+    assert known.counted_rows <= 40 < known.rows
+    plain = cleaning.profile(df)
+    assert (known.rows, known.counts, known.ranges) == (plain.rows, plain.counts, plain.ranges)
+    expected = {c: float(np.median([r[i] for r in rows if r[i] is not None])) for i, c in enumerate(["own", "a", "b"])}
+    assert cleaning.exact_medians(df, expected, known) == pytest.approx(expected)
+    monkeypatch.setattr(cleaning, "FINAL_ROW_LIMIT", 3)
+    monkeypatch.setattr(cleaning, "BUCKETS", 4)
+    assert cleaning.exact_medians(df, expected, known) == pytest.approx(expected)
+
+
 def test_exact_medians_skewed_and_extreme_values(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "FINAL_ROW_LIMIT", 2)
     monkeypatch.setattr(cleaning, "BUCKETS", 4)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tickerscope.plans import enrich, ingest
+from tickerscope.plans import enrich, ingest, prepare, stages
 from tickerscope.sources import bars as bars_src
 from tickerscope.sources import store
 from tickerscope.sources.fundamentals import parse_fundamentals
@@ -60,6 +60,16 @@ def test_later_jobs_read_fewer_files_than_there_are_tickers(spark, sf001):
     assert 0 < len(rows.inputFiles()) < rows.select("ticker").distinct().count()
 
 
+def test_features_of_bars_equal_those_of_enriched_rows(spark, sf001, monkeypatch):
+    want = prepare.daily_features(enrich.enriched_rows(spark, sf001))
+    stages.forget_stages()
+    # The features do without the stored enriched rows.
+    monkeypatch.setattr(enrich, "enriched_rows", None)
+    got = prepare.features_table(spark, sf001)
+    assert got.columns == want.columns
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_large_runs_publish_in_several_groups():
     assert [enrich.group_count(n) for n in (0, 400_000, 50_000_000, 10**10)] == [0, 1, 5, enrich.MOST_GROUPS]
 

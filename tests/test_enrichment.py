@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tickerscope.operators import cleaning
 from tickerscope.plans import enrich, ingest, prepare, stages
 from tickerscope.sources import bars as bars_src
 from tickerscope.sources import store
@@ -70,6 +71,22 @@ def test_features_of_bars_equal_those_of_enriched_rows(spark, sf001, monkeypatch
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_daily_rows_are_stored_without_what_their_ticker_shares(spark, sf001):
+    want = cleaning.fill_gaps(prepare.features_table(spark, sf001))
+    want = cleaning.screen_market_cap(cleaning.to_crore(want), 500, 1000)
+    got = prepare.daily_table(spark, sf001)
+    assert got.columns == want.columns
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert not set(enrich.TICKER_COLUMNS) & set(prepare.screened_rows(spark, sf001).columns)
+
+
+def test_a_ticker_counts_once_for_each_of_its_days_in_the_medians(spark):
+    rows = [("A", 3, 1.0, None), ("B", 1, 5.0, None), ("C", 2, None, None)]
+    filled = cleaning.fill_gaps(spark.createDataFrame(rows, f"ticker string, {cleaning.COUNT} bigint, x double, empty double"))
+    assert filled.columns == ["ticker", cleaning.COUNT, "x"]
+    assert {r["ticker"]: r["x"] for r in filled.collect()} == {"A": 1.0, "B": 5.0, "C": 1.0}
+
+
 def test_large_runs_publish_in_several_groups():
     assert [enrich.group_count(n) for n in (0, 400_000, 50_000_000, 10**10)] == [0, 1, 5, enrich.MOST_GROUPS]
 

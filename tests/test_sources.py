@@ -175,3 +175,10 @@ def test_first_merge_picks_the_versions_once(spark, monkeypatch):
     rows = [bar("A", D(2024, 1, 1), 5.0, 1, TS(2024, 1, 1)), bar("A", D(2024, 1, 1), 6.0, 2, TS(2024, 1, 2))]
     assert table.merge(spark.createDataFrame(rows, DAILY_BARS)) and len(calls) == 1
     assert [r.close for r in table.rows().collect()] == [6.0]
+
+
+def test_picking_current_bars_sorts_them_once(spark):
+    rows = [bar("A", D(2024, 1, 1), 5.0, 1, TS(2024, 1, 1)), bar("A", D(2024, 1, 1), 6.0, 2, TS(2024, 1, 2))]
+    current = bars_src.scan_bars(spark.createDataFrame(rows, DAILY_BARS).repartition(2))
+    assert [r.close for r in current.collect()] == [6.0]
+    assert current._jdf.queryExecution().sparkPlan().toString().count("WindowGroupLimit") == 0

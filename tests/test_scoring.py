@@ -8,6 +8,8 @@ import pytest
 from tickerscope.config import MINIMIZE
 from tickerscope.operators import scoring
 from tickerscope.operators.solver import kkt_gap, solve_weights
+from tickerscope.plans import rank
+from tickerscope.sources import store
 
 D = dt.date
 METRICS = ["market_cap", "gross_margins", "pe_ratio", "volatility"]
@@ -120,3 +122,10 @@ def test_minmax_and_expanding_scale(spark):
     assert last.exceptAll(scoring.minmax_scale(panel)).count() == 0
     first = {r.ticker: r.z_market_cap for r in exp.where("as_of = DATE'2024-01-01'").collect()}
     assert first == {"A.NS": 0.0, "B.NS": 1.0}
+
+
+def test_the_panel_is_not_read_again_for_solved_weights(spark, tmp_path):
+    panel = store.materialize(random_panel(spark)[0], f"{tmp_path}/panel")
+    solution, _ = rank.solve_panel(panel, equal=True)
+    assert solution.count() == 6
+    assert not [f for f in solution.inputFiles() if str(tmp_path) in f]
